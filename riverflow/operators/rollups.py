@@ -45,12 +45,23 @@ def monthly_mean(daily: DataFrame, months: DataFrame | None = None) -> DataFrame
     """Mean of daily means per reach and month, labelled at the month's first day.
 
     ``months`` is a one-column table ``month`` of month starts; rows of other months are dropped
-    before aggregating (a semi join Catalyst turns into a broadcast filter when it is small), and
+    before aggregating (a time-range filter pushed to the scan, then a semi join on the month), and
     no month that has no daily rows is emitted.
     """
-    df = daily.withColumn("month", F.trunc("time", "month"))
+    df = daily
+    wanted = None
     if months is not None:
-        df = df.join(months.select("month").distinct(), "month", "left_semi")
+        wanted = months.select("month").distinct()
+        bounds = wanted.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
+        if bounds["lo"] is None:
+            return daily.sparkSession.createDataFrame([], "river_id long, month date, q double")
+        # Literal time bounds reach the Parquet scan, so only the row groups of those months are read.
+        lo = F.lit(bounds["lo"]).cast("timestamp")
+        hi = F.add_months(F.lit(bounds["hi"]), 1).cast("timestamp")
+        df = df.filter((F.col("time") >= lo) & (F.col("time") < hi))
+    df = df.withColumn("month", F.trunc("time", "month"))
+    if wanted is not None:
+        df = df.join(wanted, "month", "left_semi")
     return df.groupBy("river_id", "month").agg(F.avg("q").alias("q"))
 
 

@@ -33,6 +33,7 @@ def basin_flow(monthly: DataFrame, pairs: DataFrame, month_axis: DataFrame | Non
     The join on ``river_id`` is the only shuffle of the monthly rows; the sum aggregates partially
     before the second shuffle on ``(hybas_id, month)``. Basins none of whose members appear in the
     archive still get one row per month of ``month_axis`` (default: the archive's months), with 0.
+    They are found from the aggregated sums, whose shuffle Spark reuses rather than recomputes.
     """
     members = distinct_pairs(pairs)
     sums = (
@@ -42,11 +43,7 @@ def basin_flow(monthly: DataFrame, pairs: DataFrame, month_axis: DataFrame | Non
         .agg(F.coalesce(F.sum("q"), F.lit(0.0)).alias("q"))
     )
     axis = month_axis if month_axis is not None else monthly.select("month").distinct()
-    orphans = (
-        members.select("hybas_id").distinct()
-        .join(members.join(monthly.select("river_id").distinct(), "river_id").select("hybas_id"),
-              "hybas_id", "left_anti")
-    )
+    orphans = members.select("hybas_id").distinct().join(sums.select("hybas_id").distinct(), "hybas_id", "left_anti")
     # The month axis is bounded by the archive's time span; it is gathered into one array by a
     # scalar subquery, and each member-less basin explodes it locally.
     months = axis.agg(F.collect_set("month")).scalar()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riverflow.errors import ValidationError
 from riverflow.operators import checks, planning, rollups
-from riverflow.session import prepare
+from riverflow.session import materialize, prepare
 from riverflow.sources import sinks, tables
 
 
@@ -90,24 +90,35 @@ def read_layout(spark: SparkSession, target: str, layout: str) -> DataFrame:
 def append_plan(routed: DataFrame, hourly: DataFrame, network: DataFrame) -> DataFrame:
     """Rows of ``routed`` to append to ``hourly``, after the checks that guard the append.
 
-    ``routed`` has NaN as NULL and exact copies collapsed. Rows at or before the archive's end are
-    late: they are never merged (see ``late_rows``). Fails if a batch lacks a region of the network,
-    if a new key has two different values, or if the reach set of a new hour differs from the
-    archive's.
+    ``routed`` has NaN as NULL. Rows at or before the archive's end are late: they are never merged
+    (see ``late_rows``). The new rows are reduced to one row per ``(river_id, time)`` in a single
+    aggregation that also detects conflicting values (exact copies collapse), written once to the
+    checkpoint folder, and every check reads that table. Fails if a batch lacks a region of the
+    network, if a new key has two different values (NaN and NULL alike), or if the reach set of a new
+    hour differs from the archive's.
     """
     end = planning.latest(hourly)
+    regions = network.select("vpu").distinct().agg(F.collect_list("vpu")).scalar()
     missing_regions = (
         routed.select("batch").distinct()
-        .select("batch", F.explode(network.select("vpu").distinct().agg(F.collect_list("vpu")).scalar()).alias("vpu"))
+        .select("batch", F.explode(regions).alias("vpu"))
         .join(routed.select("batch", "vpu").distinct(), ["batch", "vpu"], "left_anti")
         .limit(10).collect()
     )
     if missing_regions:
         raise ValidationError(f"routed batches lack regions: {[(r.batch, r.vpu) for r in missing_regions]}")
-    new = routed.filter(F.col("time") > end).select("river_id", "time", "q").distinct()
-    conflicts = new.groupBy("river_id", "time").count().filter(F.col("count") > 1).limit(10).collect()
+    keyed = (
+        routed.filter(F.col("time") > end)
+        .groupBy("river_id", "time")
+        .agg(F.min("q").alias("q"), F.max("q").alias("_hi"), F.count("q").alias("_values"),
+             F.sum(F.col("q").isNull().cast("int")).alias("_nulls"))
+    )
+    keyed = materialize(keyed, "append-new-rows")
+    conflict = (F.col("q") != F.col("_hi")) | ((F.col("_values") > 0) & (F.col("_nulls") > 0))
+    conflicts = keyed.filter(conflict).limit(10).collect()
     if conflicts:
         raise ValidationError(f"conflicting routed values: {[(r.river_id, r.time) for r in conflicts]}")
+    new = keyed.select("river_id", "time", "q")
     archive_ids = hourly.select("river_id").distinct()
     n_reaches = archive_ids.agg(F.count(F.lit(1))).scalar()
     uneven = new.groupBy("time").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") != n_reaches).limit(10).collect()

@@ -163,7 +163,7 @@ def route_runoff_frames(spark: SparkSession, runoff: DataFrame, weights: DataFra
         raise ValidationError(f"regions lack routing inputs: {[(r.vpu, r.missing) for r in problems]}")
     steps = (last - first) // step + 1
     reaches = routing_reaches(net, states, start_ts, max_reaches)
-    inflow = network.lateral_inflow(runoff, weights)
+    inflow = network.cell_inflow(runoff, weights)
     return routing.route(reaches, inflow, first, steps, step)
 
 

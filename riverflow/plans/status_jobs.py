@@ -77,8 +77,9 @@ def basin_status(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     monthly = _monthly(spark, root)
     pairs = _pairs(spark, root)
-    means = new_month_means(spark, root)
-    flow = status.basin_flow(means, pairs, month_axis=means.select("month").distinct())
+    todo = planning.months_to_compute(_daily(spark, root), monthly)
+    means = rollups.monthly_mean(_daily(spark, root), todo)
+    flow = status.basin_flow(means, pairs, month_axis=todo)
     return status.basin_status(flow, status.thresholds(monthly, pairs))
 
 
