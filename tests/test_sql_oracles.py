@@ -15,7 +15,7 @@ MODULES = [archive_jobs, check_jobs, planning_jobs, raster_jobs, routing_jobs, s
 def job(name: str):
     for module in MODULES:
         fn = getattr(module, name, None)
-        if callable(fn):
+        if callable(fn) and fn.__module__ == module.__name__:
             return fn
     raise LookupError(name)
 
