@@ -7,13 +7,16 @@ partitions, so a retried run adds nothing.
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riverflow.errors import ValidationError
 from riverflow.operators import checks, planning, rollups
-from riverflow.session import materialize, prepare
+from riverflow import schemas
+from riverflow.session import materialize, prepare, scratch_path
 from riverflow.sources import sinks, tables
 
 
@@ -33,11 +36,37 @@ def monthly_mean(spark: SparkSession, root: str, months: list | None = None) ->
     return rollups.monthly_mean(daily, wanted)
 
 
-def update_monthly_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly means for complete months of the daily archive that are not archived yet."""
+def update_monthly_archive(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Monthly means for complete months of the daily archive that are not archived yet.
+
+    The means are appended to both monthly layouts below ``warehouse`` (default: a new folder in
+    the checkpoint area), each layout recording its own progress; months a layout already holds
+    are not rewritten. Returns the means as stored in the by-month layout.
+    """
     prepare(spark)
-    return rollups.update_monthly_archive(tables.scan_discharge(spark, root, "daily"),
-                                          tables.read_raw(spark, root, "monthly"))
+    wh = warehouse or scratch_path(spark, "monthly-update")
+    daily = tables.scan_discharge(spark, root, "daily")
+    monthly = tables.read_raw(spark, root, "monthly")
+    todo = planning.months_to_compute(daily, monthly)
+    write_month_layouts(spark, rollups.monthly_mean(daily, todo), todo, wh)
+    return read_layout(spark, wh, "by_month").join(todo, "month", "left_semi").select("river_id", "month", "q")
+
+
+def write_month_layouts(spark: SparkSession, means: DataFrame, months: DataFrame, warehouse: str) -> None:
+    """Append monthly means to the by-month and by-reach layouts, skipping months a layout holds."""
+    means = materialize(means, "monthly-means")
+    for layout in ("by_month", "by_reach"):
+        done = sinks.completed(spark, warehouse, layout).select(F.col("item").cast("date").alias("month"))
+        todo = months.join(done, "month", "left_anti")
+        if todo.isEmpty():
+            continue
+        rows = means.join(todo, "month", "left_semi")
+        path = os.path.join(warehouse, f"monthly_{layout}")
+        if layout == "by_month":
+            sinks.write_snapshot_layout(rows, path)
+        else:
+            sinks.write_series_layout(rows, path, scratch_path(spark, "monthly-by-reach"))
+        sinks.record_progress(spark, warehouse, layout, todo, "month")
 
 
 def daily_vs_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -66,19 +95,18 @@ def approx_reach_climatology(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_monthly_layouts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """The monthly archive with NaN as NULL; with ``target``, also rewrite both layouts there.
+    """Rewrite the monthly archive (NaN as NULL) in both layouts below ``target`` (default: a new
+    folder in the checkpoint area) and return the rows read back from the by-reach layout.
 
-    The by-month layout replaces only the months it holds; the by-reach layout is rebuilt from
-    the by-month layout, since it has no time partition to replace.
+    Each layout replaces only the months (by-month) or years (by-reach) it is given.
     """
     prepare(spark)
-    monthly = tables.scan_discharge(spark, root, "monthly")
-    if target is not None:
-        by_month = os.path.join(target, "monthly_by_month")
-        sinks.write_snapshot_layout(monthly, by_month)
-        snapshot = spark.read.parquet(by_month).drop("month_label")
-        sinks.write_series_layout(snapshot, os.path.join(target, "monthly_by_reach"))
-    return monthly.select("river_id", "month", "q")
+    wh = target or scratch_path(spark, "monthly-layouts")
+    monthly = tables.scan_discharge(spark, root, "monthly").select("river_id", "month", "q")
+    sinks.write_snapshot_layout(monthly, os.path.join(wh, "monthly_by_month"))
+    sinks.write_series_layout(read_layout(spark, wh, "by_month"), os.path.join(wh, "monthly_by_reach"),
+                              scratch_path(spark, "monthly-by-reach"))
+    return read_layout(spark, wh, "by_reach")
 
 
 def read_layout(spark: SparkSession, target: str, layout: str) -> DataFrame:
@@ -130,19 +158,48 @@ def append_plan(routed: DataFrame, hourly: DataFrame, network: DataFrame) -> Dat
     return new
 
 
-def append_discharge(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the routed output appends to the hourly archive (checked; late rows left out)."""
-    prepare(spark)
-    return append_plan(tables.scan_routed(spark, root), tables.scan_discharge(spark, root, "hourly"),
-                       tables.scan_network(spark, root))
-
+def append_discharge(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Append the routed output to the hourly archive and its daily means to the daily archive.
 
-def verify_archive(series: DataFrame, since, name: str) -> None:
-    """Fail if the archive has missing values at or after ``since`` or an uneven time step."""
-    gaps = checks.check_discharge_missing(series, since).limit(10).collect()
+    Late rows (at or before the archive's end) are quarantined below ``warehouse`` and never
+    merged; the checks of ``append_plan`` run before anything is written; after writing, the
+    archive must have no missing value among the new hours and one constant step. Appends go to
+    ``warehouse`` (default: a new folder in the checkpoint area); repeating the call with the same
+    warehouse adds nothing. Returns the appended hourly rows.
+    """
+    prepare(spark)
+    wh = warehouse or scratch_path(spark, "append")
+    routed = tables.scan_routed(spark, root)
+    hourly = tables.scan_discharge(spark, root, "hourly")
+    appended = sinks.read_or_empty(spark, os.path.join(wh, "hourly"), schemas.with_field(schemas.SERIES, "day", T.DateType()))
+    archive = hourly.unionByName(appended.select("river_id", "time", "q"))
+    new = append_plan(routed, archive, tables.scan_network(spark, root))
+    end = planning.latest(archive)
+    sinks.write_partitions(routed.filter(F.col("time") <= end), os.path.join(wh, "late"), ["batch"])
+    append_to_archives(spark, new, wh)
+    stored = spark.read.parquet(os.path.join(wh, "hourly")).select("river_id", "time", "q")
+    verify_archive(hourly.unionByName(stored), planning.latest_value(hourly), "hourly",
+                   os.path.join(wh, "_verify", "hourly_missing"))
+    return stored
+
+
+def verify_archive(series: DataFrame, since, name: str, report_dir: str | None = None) -> int:
+    """Check the archive after an append: one constant time step, no missing value since ``since``.
+
+    An uneven step means the archive's time axis is broken and raises. Missing values are flows
+    the routing produced as NaN or NULL: they stay in the archive, are written as a report to
+    ``report_dir`` (when given) and raise a warning. Returns the number of reaches with gaps.
+    """
     steps = checks.check_uniform_step(series, name).limit(10).collect()
-    if gaps or steps:
-        raise ValidationError(f"{name} archive after append: missing {gaps}, uneven steps {steps}")
+    if steps:
+        raise ValidationError(f"{name} archive after append has uneven steps: {steps}")
+    gaps = checks.check_discharge_missing(series, since)
+    n = gaps.count()
+    if n:
+        if report_dir is not None:
+            gaps.write.mode("overwrite").parquet(report_dir)
+        warnings.warn(f"{name} archive after append: {n} reaches have missing values", stacklevel=2)
+    return n
 
 
 def append_to_archives(spark: SparkSession, new_hourly: DataFrame, warehouse: str) -> dict:

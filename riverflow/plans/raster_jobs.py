@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from riverflow.functions.palette import with_colour
 from riverflow.operators import raster
 from riverflow.plans import status_jobs
-from riverflow.session import prepare
+from riverflow.session import prepare, scratch_path
 from riverflow.sources import sinks, tables
 
 RESOLUTION = 0.05
+TILES = ("month date, tile_row int, tile_col int, "
+         "cells array<struct<row: int, col: int, r: smallint, g: smallint, b: smallint>>")
 
 
 def basin_cells(spark: SparkSession, root: str, res: float = RESOLUTION) -> DataFrame:
@@ -32,9 +34,17 @@ def status_history_pixels(spark: SparkSession, root: str, res: float = RESOLUTIO
     return raster.status_raster(basin_cells(spark, root, res), status)
 
 
-def render_status_tiles(spark: SparkSession, root: str, res: float = RESOLUTION) -> DataFrame:
-    """Status colours of the newly computed months grouped into 512 × 512 tiles."""
-    return raster.raster_tiles(status_pixels(spark, root, res))
+def render_status_tiles(spark: SparkSession, root: str, res: float = RESOLUTION, target: str | None = None) -> DataFrame:
+    """Status colours of the newly computed months grouped into 512 × 512 tiles.
+
+    Writes one raster per month, named yyyy-MM, below ``target`` (default: a new folder in the
+    checkpoint area); a rerun replaces that month's raster. Returns the tiles as written.
+    """
+    path = target or scratch_path(spark, "status-tiles")
+    write_tiles(raster.raster_tiles(status_pixels(spark, root, res)), path)
+    if not sinks.exists(spark, path):
+        return spark.createDataFrame([], TILES)
+    return spark.read.parquet(path).select("month", "tile_row", "tile_col", "cells")
 
 
 def write_tiles(tiles: DataFrame, target: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riverflow.errors import ValidationError
 from riverflow.operators import checks, network, planning, routing
 from riverflow import schemas
-from riverflow.session import materialize, prepare
+from riverflow.session import materialize, prepare, scratch_path
 from riverflow.sources import sinks, tables
 
 DEFAULT_MAX_REACHES = 5000
@@ -172,13 +172,21 @@ def latest_epoch(df: DataFrame, col: str = "time") -> int | None:
     return df.agg(F.max(F.unix_seconds(col))).first()[0]
 
 
-def route_runoff(spark: SparkSession, root: str, max_reaches: int = DEFAULT_MAX_REACHES) -> DataFrame:
-    """Hourly discharge of every reach over the ingested runoff hours, from the saved state."""
+def route_runoff(spark: SparkSession, root: str, max_reaches: int = DEFAULT_MAX_REACHES,
+                 warehouse: str | None = None) -> DataFrame:
+    """Hourly discharge of every reach over the ingested runoff hours, from the saved state.
+
+    Output is written per batch and region, and the state at the last hour per region, below
+    ``warehouse`` (default: a new folder in the checkpoint area); regions whose final snapshot is
+    already there are skipped. Returns the routed rows as written.
+    """
     prepare(spark)
+    wh = warehouse or scratch_path(spark, "route")
     runoff = ingest_runoff(spark, root)
     resume = latest_epoch(archived_times(spark, root))
-    return route_runoff_frames(spark, runoff, tables.scan_weights(spark, root), tables.scan_network(spark, root),
-                               tables.scan_states(spark, root), resume, max_reaches)
+    routed = route_and_write(spark, runoff, tables.scan_weights(spark, root), tables.scan_network(spark, root),
+                             tables.scan_states(spark, root), resume, wh, max_reaches)
+    return routed.select("river_id", "time", "q")
 
 
 def final_state_of(routed: DataFrame) -> DataFrame:
@@ -214,12 +222,19 @@ def forecast_inits(net: DataFrame, states: DataFrame, time) -> DataFrame:
     )
 
 
-def export_forecast_inits(spark: SparkSession, root: str, time: dt.datetime | None = None) -> DataFrame:
-    """Forecast initial conditions from the routing state at ``time`` (default: the latest state)."""
+def export_forecast_inits(spark: SparkSession, root: str, time: dt.datetime | None = None,
+                          target: str | None = None) -> DataFrame:
+    """Forecast initial conditions from the routing state at ``time`` (default: the latest state).
+
+    Written with one output per label and region below ``target`` (default: a new folder in the
+    checkpoint area), the flow unit kept in the column metadata. Returns the rows as written.
+    """
     prepare(spark)
+    path = target or scratch_path(spark, "forecast-inits")
     states = tables.scan_states(spark, root)
     t = F.lit(time).cast("timestamp") if time is not None else planning.latest(states, "state_time")
-    return forecast_inits(tables.scan_network(spark, root), states, t)
+    write_forecast_inits(forecast_inits(tables.scan_network(spark, root), states, t), path)
+    return spark.read.parquet(path).select("init_label", "vpu", "rivid", "time", "qout", "lat", "lon")
 
 
 def write_forecast_inits(inits: DataFrame, target: str) -> None:

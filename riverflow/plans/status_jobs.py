@@ -10,7 +10,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from riverflow.operators import planning, rollups, status
-from riverflow.session import prepare
+from riverflow import schemas
+from riverflow.session import prepare, scratch_path
 from riverflow.sources import tables
 
 
@@ -47,18 +48,19 @@ def basin_climatology(spark: SparkSession, root: str) -> DataFrame:
     return status.climatology_long(status.climatology(flow)).select("hybas_id", "month_of_year", "level", "q")
 
 
-def build_thresholds(spark: SparkSession, root: str) -> DataFrame:
-    """Repaired thresholds per calendar month and basin over the 1990–2019 baseline."""
-    prepare(spark)
-    return status.thresholds(_monthly(spark, root), _pairs(spark, root))
-
+def build_thresholds(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Repaired thresholds per calendar month and basin over the 1990–2019 baseline.
 
-def write_thresholds(spark: SparkSession, root: str, target: str) -> int:
-    """Replace the threshold table at ``target``; warn (without failing) on thresholds that still
-    do not increase strictly. Returns the number of such rows."""
-    t = build_thresholds(spark, root)
-    t.write.mode("overwrite").parquet(target)
-    return status.warn_unrepaired(spark.read.parquet(target))
+    The threshold table at ``target`` (default: a new folder in the checkpoint area) is replaced;
+    thresholds that still do not increase strictly after repair only raise a warning. Returns the
+    table as written.
+    """
+    prepare(spark)
+    path = target or scratch_path(spark, "thresholds")
+    status.thresholds(_monthly(spark, root), _pairs(spark, root)).write.mode("overwrite").parquet(path)
+    written = spark.read.schema(schemas.THRESHOLDS).parquet(path)
+    status.warn_unrepaired(written)
+    return written
 
 
 def threshold_ties(spark: SparkSession, root: str) -> DataFrame:
@@ -104,5 +106,5 @@ def reach_status(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [
     "basin_climatology", "basin_monthly_flow", "basin_status", "basin_status_history", "build_thresholds",
-    "reach_status", "select_series", "status_class_counts", "threshold_ties", "write_thresholds",
+    "reach_status", "select_series", "status_class_counts", "threshold_ties",
 ]

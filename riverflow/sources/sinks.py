@@ -73,18 +73,28 @@ def month_label(col: str = "time") -> F.Column:
     return F.date_format(F.col(col), "yyyy-MM")
 
 
-def write_series_layout(monthly: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_series_layout(monthly: DataFrame, path: str, scratch: str) -> None:
     """Monthly archive laid out for reading one reach's long history.
 
-    Rows are range-partitioned on ``river_id`` and sorted by reach and month, so each file covers a
-    contiguous band of reaches and Parquet row-group statistics prune reads of a few reaches.
+    Partitioned by year; within a year the rows are range-partitioned and sorted by reach and
+    month, so a reach's months are contiguous and Parquet row-group statistics on ``river_id``
+    prune reads of a few reaches. Adding months rewrites only their years: the rows already stored
+    for those years (less the months being written) are merged with the new ones, written to
+    ``scratch`` first (a folder cannot be overwritten while it is read), then replace the years.
     """
-    n = partitions or int(monthly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        monthly.repartitionByRange(n, "river_id")
-        .sortWithinPartitions("river_id", "month")
-        .write.mode("overwrite").parquet(path)
-    )
+    spark = monthly.sparkSession
+    new = monthly.select("river_id", "month", "q").withColumn("year", F.year("month"))
+    years = new.select("year").distinct()
+    merged = new
+    if exists(spark, path):
+        stored = (
+            spark.read.parquet(path).select("river_id", "month", "q", "year")
+            .join(years, "year", "left_semi")
+            .join(new.select("month").distinct(), "month", "left_anti")
+        )
+        merged = new.unionByName(stored.select(*new.columns))
+    merged.write.mode("errorifexists").parquet(scratch)
+    write_partitions(spark.read.parquet(scratch), path, ["year"], ["river_id", "month"])
 
 
 def write_snapshot_layout(monthly: DataFrame, path: str) -> None:

@@ -210,18 +210,7 @@ def _close_months(spark: SparkSession, root: str, with_status: bool):
             months.filter(F.col("day") == F.last_day("month")).select("month").distinct()
             .join(archived, "month", "left_anti")
         )
-        for layout in ("by_month", "by_reach"):
-            done = sinks.completed(spark, sink, layout).select(F.col("item").cast("date").alias("month"))
-            todo = closed.join(done, "month", "left_anti")
-            if todo.isEmpty():
-                continue
-            means = rollups.monthly_mean(staged, todo)
-            if layout == "by_month":
-                sinks.write_snapshot_layout(means, os.path.join(sink, "monthly_by_month"))
-            else:
-                snapshot = spark.read.parquet(os.path.join(sink, "monthly_by_month")).drop("month_label")
-                sinks.write_series_layout(snapshot, os.path.join(sink, "monthly_by_reach"))
-            sinks.record_progress(spark, sink, layout, todo, "month")
+        archive_jobs.write_month_layouts(spark, rollups.monthly_mean(staged, closed), closed, sink)
         if with_status:
             done = sinks.completed(spark, sink, "status").select(F.col("item").cast("date").alias("month"))
             todo = closed.join(done, "month", "left_anti")

@@ -11,12 +11,28 @@ from riverflow.streaming import jobs as stream_jobs
 
 
 def test_monthly_layouts_round_trip(spark, sf0001, tmp_dir):
-    rows = archive_jobs.rebuild_monthly_layouts(spark, sf0001, tmp_dir)
+    source = tables.scan_discharge(spark, sf0001, "monthly").collect()
+    assert diff(archive_jobs.rebuild_monthly_layouts(spark, sf0001, tmp_dir).collect(), source) is None
     for layout in ("by_reach", "by_month"):
-        back = archive_jobs.read_layout(spark, tmp_dir, layout)
-        assert diff(back.collect(), rows.collect()) is None
+        assert diff(archive_jobs.read_layout(spark, tmp_dir, layout).collect(), source) is None
     archive_jobs.rebuild_monthly_layouts(spark, sf0001, tmp_dir)
-    assert archive_jobs.read_layout(spark, tmp_dir, "by_month").count() == rows.count()
+    for layout in ("by_reach", "by_month"):
+        assert archive_jobs.read_layout(spark, tmp_dir, layout).count() == len(source)
+
+
+def test_monthly_update_writes_each_layout_once(spark, sf0001, tmp_dir):
+    first = archive_jobs.update_monthly_archive(spark, sf0001, tmp_dir).collect()
+    again = archive_jobs.update_monthly_archive(spark, sf0001, tmp_dir).collect()
+    assert len(first) > 0 and diff(first, again) is None
+    by_reach = archive_jobs.read_layout(spark, tmp_dir, "by_reach").collect()
+    assert diff(by_reach, first) is None
+
+
+def test_append_job_twice_adds_nothing(spark, sf0001, tmp_dir):
+    first = archive_jobs.append_discharge(spark, sf0001, tmp_dir).collect()
+    again = archive_jobs.append_discharge(spark, sf0001, tmp_dir).collect()
+    assert len(first) > 0 and diff(first, again) is None
+    assert spark.read.parquet(os.path.join(tmp_dir, "daily")).count() == len(first) // 24
 
 
 def test_append_twice_adds_nothing(spark, sf0001, tmp_dir):
