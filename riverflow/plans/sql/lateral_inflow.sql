@@ -10,4 +10,9 @@ inflow AS (
   FROM ingested i JOIN weights w ON w.latitude = i.latitude AND w.longitude = i.longitude
   GROUP BY 1, 2
 )
-SELECT river_id, time, inflow FROM inflow
+SELECT g.river_id, g.time, coalesce(f.inflow, 0.0) AS inflow
+FROM (
+  SELECT w.river_id, h.time
+  FROM (SELECT DISTINCT river_id FROM weights) w CROSS JOIN (SELECT DISTINCT valid_time AS time FROM ingested) h
+) g
+LEFT JOIN inflow f ON f.river_id = g.river_id AND f.time = g.time
