@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow.functions.palette import COMPARE_DECIMALS, classify, with_colour
@@ -155,3 +155,38 @@ def reach_status(reach_means: DataFrame, monthly: DataFrame) -> DataFrame:
     """Status class per reach and month against the reach's own thresholds."""
     return classify_flow(reach_means, reach_thresholds(monthly), key="river_id").select(
         "river_id", "month", "q", "class")
+
+
+def status_transitions(history: DataFrame) -> DataFrame:
+    """Months where a basin's status class differs from its previous archived month.
+
+    The window is partitioned by basin, so each group holds one basin's months only.
+    """
+    w = Window.partitionBy("hybas_id").orderBy("month")
+    return (
+        history.select("hybas_id", "month", "class")
+        .withColumn("prev_month", F.lag("month").over(w))
+        .withColumn("prev_class", F.lag("class").over(w))
+        .filter(F.col("prev_class").isNotNull() & (F.col("prev_class") != F.col("class")))
+        .select("hybas_id", "month", "prev_month", "prev_class", "class")
+    )
+
+
+def flow_anomaly(means: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Each reach-month's flow against the reach's baseline flows of the same calendar month.
+
+    ``share_below`` is the share of baseline values at or below the month's flow (NULL when the flow
+    or the baseline is missing). Each new month meets at most one value per baseline year.
+    """
+    base = in_baseline(monthly).filter(F.col("q").isNotNull()).select(
+        "river_id", F.month("month").alias("month_of_year"), F.col("q").alias("_v"))
+    joined = means.withColumn("month_of_year", F.month("month")).join(base, ["river_id", "month_of_year"], "left")
+    return (
+        joined.groupBy("river_id", "month")
+        .agg(F.first("q", ignorenulls=True).alias("q"),
+             F.count("_v").alias("baseline_n"),
+             F.count(F.when(F.col("_v") <= F.col("q"), 1)).alias("_below"))
+        .select("river_id", "month", "q", "baseline_n",
+                F.when((F.col("baseline_n") > 0) & F.col("q").isNotNull(),
+                       F.col("_below") / F.col("baseline_n")).alias("share_below"))
+    )

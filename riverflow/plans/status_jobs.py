@@ -104,7 +104,19 @@ def reach_status(spark: SparkSession, root: str) -> DataFrame:
     return status.reach_status(new_month_means(spark, root), _monthly(spark, root))
 
 
+def basin_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Basin-months whose status class changed from the previous archived month."""
+    return status.status_transitions(basin_status_history(spark, root))
+
+
+def reach_flow_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """Newly computed monthly flow of each reach as a share of its 1990–2019 same-month flows below it."""
+    prepare(spark)
+    return status.flow_anomaly(new_month_means(spark, root), _monthly(spark, root))
+
+
 __all__ = [
     "basin_climatology", "basin_monthly_flow", "basin_status", "basin_status_history", "build_thresholds",
-    "reach_status", "select_series", "status_class_counts", "threshold_ties",
+    "basin_status_transitions", "reach_flow_anomaly", "reach_status", "select_series", "status_class_counts",
+    "threshold_ties",
 ]
