@@ -203,16 +203,18 @@ def verify_archive(series: DataFrame, since, name: str, report_dir: str | None =
 
 
 def append_to_archives(spark: SparkSession, new_hourly: DataFrame, warehouse: str) -> dict:
-    """Append hourly rows and their daily means to the archives in ``warehouse``.
+    """Append hourly rows and the daily means of completed days to the archives in ``warehouse``.
 
-    Both archives are partitioned by day; only the days being appended are (re)written, so repeating the call after a success leaves the archives unchanged. Daily means
-    are taken over the appended hours of each day.
+    Both archives are partitioned by day; only the days being appended are (re)written, so
+    repeating the call after a success leaves the archives unchanged. A day enters the daily
+    archive once all 24 of its hours are in the hourly archive below ``warehouse``; a day cut by the
+    end of a batch is written when the next batch completes it.
     """
     hourly_path = os.path.join(warehouse, "hourly")
     daily_path = os.path.join(warehouse, "daily")
     rows = new_hourly.select("river_id", "time", "q")
     sinks.write_partitions(rows.withColumn("day", F.to_date("time")), hourly_path, ["day"], ["river_id", "time"])
-    daily = rollups.daily_mean(spark.read.parquet(hourly_path).join(
+    daily = rollups.complete_days_mean(spark.read.parquet(hourly_path).join(
         rows.select(F.to_date("time").alias("day")).distinct(), "day", "left_semi"))
     sinks.write_partitions(daily.withColumn("day", F.to_date("time")), daily_path, ["day"], ["river_id"])
     return {"hourly": hourly_path, "daily": daily_path}

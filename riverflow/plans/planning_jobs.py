@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverflow.errors import ValidationError
-from riverflow.operators import planning
+from riverflow.operators import checks, planning
 from riverflow.plans.check_jobs import archive_end, routed_end
 from riverflow.session import prepare
 from riverflow.sources import tables
@@ -81,13 +81,29 @@ def stale_states(spark: SparkSession, root: str) -> DataFrame:
     return planning.stale_states(tables.read_raw(spark, root, "final_states"), archive_end(spark, root))
 
 
-def prepare_run(spark: SparkSession, root: str) -> DataFrame:
-    """Per region: the snapshot to keep at the archive's end, stale snapshots, or 'missing'."""
+def prepare_run(spark: SparkSession, root: str, replica_root: str | None = None) -> DataFrame:
+    """Per region: the snapshot to keep at the archive's end, stale snapshots, or 'missing'.
+
+    With ``replica_root``, each discharge archive is first compared with its replica there (time
+    axis, reach axis and shape) and the run fails on any difference.
+    """
     prepare(spark)
+    if replica_root is not None:
+        require_replicas_match(spark, root, replica_root)
     return planning.prepare_run(tables.read_raw(spark, root, "final_states"), tables.scan_network(spark, root),
                                 archive_end(spark, root))
 
 
+def require_replicas_match(spark: SparkSession, root: str, replica_root: str) -> None:
+    """Fail if an archive's axes or shape differ from its replica's."""
+    for name, col in (("hourly", "time"), ("daily", "time"), ("monthly", "month")):
+        local = tables.read_raw(spark, root, name).withColumnRenamed(col, "time")
+        replica = tables.read_raw(spark, replica_root, name).withColumnRenamed(col, "time")
+        problems = checks.compare_replicas(local, replica).limit(10).collect()
+        if problems:
+            raise ValidationError(f"{name} differs from its replica: {[tuple(r) for r in problems]}")
+
+
 def require_states(report: DataFrame) -> None:
     """Stop the run if a region lacks its routing state at the archive's end."""
     missing = report.filter(F.col("action") == "missing").limit(10).collect()

@@ -67,16 +67,21 @@ def ingest(runoff_raw: DataFrame, archive_times: DataFrame) -> DataFrame:
     """
     rows = runoff_raw.distinct()
     trimmed = materialize(planning.trim_partial_days(rows), "ingest-trimmed")
-    planning.require_rows(trimmed, "no runoff row remains after trimming unfinished days")
-    missing = checks.check_runoff_missing(trimmed).limit(10).collect()
-    if missing:
-        raise ValidationError(f"missing runoff values after trimming at {[r.valid_time for r in missing]}")
-    twice = (
+    # One aggregation per cell-hour finds both missing values and cell-hours landed in two batches.
+    per_cell = (
         trimmed.groupBy("valid_time", "latitude", "longitude")
-        .agg(F.count_distinct("batch").alias("_b")).filter(F.col("_b") > 1).limit(10).collect()
+        .agg(F.count_distinct("batch").alias("_batches"),
+             F.max((F.col("ro").isNull() | F.isnan("ro")).cast("int")).alias("_missing"))
+        .filter((F.col("_batches") > 1) | (F.col("_missing") > 0))
+        .limit(10).collect()
     )
-    if twice:
-        raise ValidationError(f"cell-hours delivered in two batches: {[(r.valid_time, r.latitude, r.longitude) for r in twice]}")
+    if not per_cell:
+        planning.require_rows(trimmed, "no runoff row remains after trimming unfinished days")
+    missing = [r.valid_time for r in per_cell if r._missing]
+    if missing:
+        raise ValidationError(f"missing runoff values after trimming at {missing}")
+    if per_cell:
+        raise ValidationError(f"cell-hours delivered in two batches: {[(r.valid_time, r.latitude, r.longitude) for r in per_cell]}")
     gaps = checks.check_time_continuity(archive_times, trimmed).limit(10).collect()
     if gaps:
         raise ValidationError(f"runoff does not continue the archive evenly: {[(r.prev_time, r.time, r.gap) for r in gaps]}")

@@ -109,3 +109,17 @@ def test_ingest_fails_on_overlap_and_missing_values(spark, sf001):
     broken = runoff.withColumn("ro", F.when(F.col("valid_time") == F.lit(dt.datetime(2026, 3, 3, 3)), F.lit(float("nan"))).otherwise(F.col("ro")))
     with pytest.raises(ValidationError):
         routing_jobs.ingest(broken, archive)
+
+
+def test_replica_check_passes_identical_copy_and_fails_altered(spark, sf0001, tmp_dir):
+    from riverflow.plans import planning_jobs
+    for name in ("hourly", "daily", "monthly", "final_states", "network"):
+        tables.read_raw(spark, sf0001, name).write.parquet(f"{tmp_dir}/{name}.parquet")
+    assert planning_jobs.prepare_run(spark, sf0001, replica_root=tmp_dir).count() > 0
+    altered = f"{tmp_dir}/altered"
+    for name in ("daily", "monthly"):
+        tables.read_raw(spark, sf0001, name).write.parquet(f"{altered}/{name}.parquet")
+    hourly = tables.read_raw(spark, sf0001, "hourly")
+    hourly.filter(F.col("time") < planning.latest(hourly)).write.parquet(f"{altered}/hourly.parquet")
+    with pytest.raises(ValidationError):
+        planning_jobs.prepare_run(spark, sf0001, replica_root=altered)
