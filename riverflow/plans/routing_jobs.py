@@ -105,13 +105,13 @@ def lateral_inflow(spark: SparkSession, root: str) -> DataFrame:
     return network.lateral_inflow(ingest_runoff(spark, root), tables.scan_weights(spark, root))
 
 
-def upstream_area(spark: SparkSession, root: str) -> DataFrame:
+def upstream_area(spark: SparkSession, root: str, max_reaches: int = DEFAULT_MAX_REACHES) -> DataFrame:
     """Own and total contributing grid area of each reach, and its number of upstream reaches."""
     prepare(spark)
     net = tables.scan_network(spark, root)
     own = tables.scan_weights(spark, root).groupBy("river_id").agg(
         F.sum(F.coalesce("area_m2", F.lit(0.0))).alias("own"))
-    acc = routing.accumulate_upstream(_units(net), own)
+    acc = routing.accumulate_upstream(_units(net, max_reaches), own)
     return acc.select("river_id", F.col("own").alias("own_area"), F.col("total").alias("total_area"),
                       "upstream_reaches")
 

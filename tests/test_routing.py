@@ -108,8 +108,9 @@ def test_banded_units_equal_whole_trees(spark, sf001):
     assert banded.q.to_numpy() == pytest.approx(whole.q.to_numpy(), rel=1e-9, abs=1e-9)
 
 
-def test_accumulate_upstream_matches_walking_links(spark, sf001):
-    got = routing_jobs.upstream_area(spark, sf001).toPandas()
+@pytest.mark.parametrize("max_reaches", [5000, 2])
+def test_accumulate_upstream_matches_walking_links(spark, sf001, max_reaches):
+    got = routing_jobs.upstream_area(spark, sf001, max_reaches).toPandas()
     net = tables.scan_network(spark, sf001).toPandas()
     own = dict(zip(got.river_id, got.own_area))
     down = {r: (None if d != d else int(d)) for r, d in zip(net.river_id, net.ds_river_id)}
