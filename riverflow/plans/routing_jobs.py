@@ -167,9 +167,11 @@ def route_runoff_frames(spark: SparkSession, runoff: DataFrame, weights: DataFra
     if problems:
         raise ValidationError(f"regions lack routing inputs: {[(r.vpu, r.missing) for r in problems]}")
     steps = (last - first) // step + 1
-    reaches = routing_reaches(net, states, start_ts, max_reaches)
-    inflow = network.cell_inflow(runoff, weights)
-    return routing.route(reaches, inflow, first, steps, step)
+    reaches = materialize(routing_reaches(net, states, start_ts, max_reaches), "routing-reaches")
+    # Weights carry each reach's unit and band, so the runoff join feeds the unit grouping directly.
+    unit_weights = weights.join(reaches.select("river_id", "unit", "band"), "river_id")
+    inflow = network.cell_inflow(runoff, unit_weights, keep=("unit", "band"))
+    return routing.route(reaches, inflow, first, steps, step, reaches_written=True)
 
 
 def latest_epoch(df: DataFrame, col: str = "time") -> int | None:

@@ -76,13 +76,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "riverflow-tables", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet in the shared scratch area and read it back.
 
     This cuts lineage (a lost executor recomputes from the written files, not from the whole plan),
-    and later scans get column pruning and statistics.
+    and later scans get column pruning and statistics; with ``partition_by``, filters on those
+    columns read only the matching folders.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return spark.read.parquet(path)
