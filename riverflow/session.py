@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,13 +43,41 @@ def build_session(app_name: str = "riverflow", master: str | None = None, shuffl
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin UTC and make sure a checkpoint folder is known; called at the start of every job."""
+    """Pin UTC, make sure a checkpoint folder is known and, in local mode, make the package
+    importable by the Python workers; called at the start of every job."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     checkpoint_root(spark)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give local-mode Python workers the package, as a zip added with ``addPyFile``.
+
+    Grouped pandas functions are pickled by reference to their module, so workers must be able to
+    import ``riverflow``. A local session started from another folder does not put the package on
+    the workers' path; on a cluster the package is installed on the executors or passed with
+    ``--py-files`` instead.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="riverflow-code-"), "riverflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised intermediates.
 
