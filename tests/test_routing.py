@@ -125,3 +125,16 @@ def test_accumulate_upstream_matches_walking_links(spark, sf001, max_reaches):
     for r, t, u in zip(got.river_id, got.total_area, got.upstream_reaches):
         assert t == pytest.approx(total[r])
         assert u == count[r]
+
+
+def test_result_does_not_depend_on_partitioning(spark, sf0001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = routing_jobs.route_runoff(spark, sf0001).toPandas().sort_values(["river_id", "time"])
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = routing_jobs.route_runoff(spark, sf0001).toPandas().sort_values(["river_id", "time"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few.river_id.tolist() == many.river_id.tolist()
+    assert few.q.to_numpy() == pytest.approx(many.q.to_numpy(), rel=1e-12, abs=1e-12)
