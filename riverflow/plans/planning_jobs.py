@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riverflow.errors import ValidationError
 from riverflow.operators import checks, planning
-from riverflow.plans.check_jobs import archive_end, routed_end
+from riverflow.plans.check_jobs import archive_end
 from riverflow.session import prepare
 from riverflow.sources import tables
 
