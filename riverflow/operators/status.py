@@ -190,3 +190,17 @@ def flow_anomaly(means: DataFrame, monthly: DataFrame) -> DataFrame:
                 F.when((F.col("baseline_n") > 0) & F.col("q").isNotNull(),
                        F.col("_below") / F.col("baseline_n")).alias("share_below"))
     )
+
+
+def pivot_months(df: DataFrame, key: str, value: str = "q", months: list | None = None) -> DataFrame:
+    """One row per ``key`` and one column per month, named ``YYYY-MM-01``, for presentation.
+
+    The month labels become column names, so they are gathered to the driver; their number is
+    bounded by the months asked for (default: every month of ``df``), not by the rows.
+    """
+    labelled = df.withColumn("_label", F.date_format("month", "yyyy-MM-01"))
+    if months is None:
+        labels = [r._label for r in labelled.select("_label").distinct().orderBy("_label").collect()]
+    else:
+        labels = sorted(m.strftime("%Y-%m-01") for m in months)
+    return labelled.groupBy(key).pivot("_label", labels).agg(F.first(value))

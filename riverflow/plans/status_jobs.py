@@ -104,6 +104,16 @@ def reach_status(spark: SparkSession, root: str) -> DataFrame:
     return status.reach_status(new_month_means(spark, root), _monthly(spark, root))
 
 
+def basin_flow_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Basin flow of the newly computed months as a wide table: one column per month."""
+    prepare(spark)
+    monthly = _monthly(spark, root)
+    todo = planning.months_to_compute(_daily(spark, root), monthly)
+    means = rollups.monthly_mean(_daily(spark, root), todo)
+    flow = status.basin_flow(means, _pairs(spark, root), month_axis=todo)
+    return status.pivot_months(flow, "hybas_id", "q", [r.month for r in todo.collect()])
+
+
 def basin_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Basin-months whose status class changed from the previous archived month."""
     return status.status_transitions(basin_status_history(spark, root))
@@ -117,6 +127,6 @@ def reach_flow_anomaly(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [
     "basin_climatology", "basin_monthly_flow", "basin_status", "basin_status_history", "build_thresholds",
-    "basin_status_transitions", "reach_flow_anomaly", "reach_status", "select_series", "status_class_counts",
+    "basin_flow_by_month", "basin_status_transitions", "reach_flow_anomaly", "reach_status", "select_series", "status_class_counts",
     "threshold_ties",
 ]

@@ -65,3 +65,21 @@ def test_dry_basin_is_tied_and_repair_fixes_it(spark):
     assert len(ties) == 1 and ties[0].still_bad is False
     t = status.thresholds(monthly, pairs).first()
     assert (t.p10, t.p25, t.p75, t.p90) == pytest.approx((0, 0.001, 0.002, 0.003))
+
+
+def test_pivot_months_names_columns_by_month(spark):
+    flow = spark.createDataFrame([
+        (1, dt.date(2024, 1, 1), 1.0), (1, dt.date(2024, 2, 1), 2.0), (2, dt.date(2024, 2, 1), 5.0),
+    ], "hybas_id long, month date, q double")
+    wide = status.pivot_months(flow, "hybas_id")
+    assert wide.columns == ["hybas_id", "2024-01-01", "2024-02-01"]
+    rows = {r.hybas_id: (r["2024-01-01"], r["2024-02-01"]) for r in wide.collect()}
+    assert rows == {1: (1.0, 2.0), 2: (None, 5.0)}
+
+
+def test_basin_flow_by_month_matches_long_flows(spark, sf001):
+    from riverflow.plans import status_jobs
+    wide = status_jobs.basin_flow_by_month(spark, sf001).toPandas().set_index("hybas_id")
+    long = status_jobs.basin_status(spark, sf001).toPandas()
+    for row in long.itertuples():
+        assert wide.loc[row.hybas_id, row.month.strftime("%Y-%m-01")] == pytest.approx(row.q)
