@@ -23,7 +23,7 @@ from riverflow import schemas
 from riverflow.errors import ValidationError
 from riverflow.operators import planning, raster, rollups, status
 from riverflow.plans import archive_jobs, routing_jobs
-from riverflow.session import prepare, scratch_path
+from riverflow.session import materialize, prepare, scratch_path
 from riverflow.sources import sinks, tables
 
 
@@ -219,6 +219,7 @@ def _close_months(spark: SparkSession, root: str, with_status: bool):
             means = spark.read.parquet(os.path.join(sink, "monthly_by_month")).drop("month_label").join(todo, "month", "left_semi")
             flow = status.basin_flow(means, pairs, month_axis=todo)
             result = status.basin_status(flow, status.thresholds(tables.scan_discharge(spark, root, "monthly"), pairs))
+            result = materialize(result, "stream-basin-status")
             sinks.write_partitions(result.withColumn("month_label", sinks.month_label("month")),
                                    os.path.join(sink, "basin_status"), ["month_label"], ["hybas_id"])
             cells = raster.polygon_cells(tables.read_raw(spark, root, "basins"))
