@@ -59,6 +59,13 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return sinks.read_or_empty(spark, path, schema)
 
 
+def _done(spark: SparkSession, sink: str, name: str) -> list[str]:
+    """Items already completed for one sink. Their number is bounded by the batches, days or
+    months the stream has seen; staged partitions of these items are skipped when reading, so each
+    micro-batch reads only the groups still open."""
+    return [r.item for r in sinks.completed(spark, sink, name).collect()]
+
+
 # -- runoff ingest ---------------------------------------------------------------------------------
 
 RELEASED = schemas.RUNOFF
@@ -132,9 +139,8 @@ def _append_complete_batches(spark: SparkSession, root: str):
     def handle(df: DataFrame, sink: str) -> None:
         staged_path = os.path.join(sink, "staged")
         sinks.write_partitions(tables.normalize_flow(df).distinct(), staged_path, ["batch", "vpu"], ["river_id", "time"])
-        staged = _read(spark, staged_path, schemas.ROUTED).distinct()
-        done = sinks.completed(spark, sink, "appended").select(F.col("item").alias("batch"))
-        waiting = staged.join(done, "batch", "left_anti")
+        done = _done(spark, sink, "appended")
+        waiting = _read(spark, staged_path, schemas.ROUTED).filter(~F.col("batch").isin(done)).distinct()
         n_regions = regions.agg(F.count(F.lit(1))).scalar()
         complete = (
             waiting.select("batch", "vpu").distinct().join(regions, "vpu")
@@ -171,9 +177,13 @@ def _close_days(spark: SparkSession, root: str):
         staged_path = os.path.join(sink, "staged")
         fresh = tables.normalize_flow(df).filter(F.col("time") > end).select("river_id", "time", "q").distinct()
         sinks.write_partitions(fresh.withColumn("day", F.to_date("time")), staged_path, ["day"], ["river_id", "time"])
-        staged = _read(spark, staged_path, schemas.with_field(schemas.SERIES, "day", T.DateType())).select("river_id", "time", "q").distinct()
-        done = sinks.completed(spark, sink, "days").select(F.col("item").cast("date").alias("day"))
-        staged = staged.withColumn("day", F.to_date("time")).join(done, "day", "left_anti")
+        done = _done(spark, sink, "days")
+        staged = (
+            _read(spark, staged_path, schemas.with_field(schemas.SERIES, "day", T.DateType()))
+            .filter(~F.col("day").cast("string").isin(done))
+            .select("river_id", "time", "q").distinct()
+            .withColumn("day", F.to_date("time"))
+        )
         full = staged.groupBy("day").agg(F.count_distinct("time").alias("_h")).filter(F.col("_h") == 24).select("day")
         closing = staged.join(full, "day", "left_semi")
         if closing.isEmpty():
@@ -204,7 +214,14 @@ def _close_months(spark: SparkSession, root: str, with_status: bool):
         fresh = tables.normalize_flow(df).select("river_id", "time", "q").distinct()
         sinks.write_partitions(fresh.withColumn("month_label", sinks.month_label("time")), staged_path,
                                ["month_label"], ["river_id", "time"])
-        staged = _read(spark, staged_path, schemas.with_field(schemas.SERIES, "month_label", T.StringType())).select("river_id", "time", "q")
+        finished = set(m[:7] for m in _done(spark, sink, "by_reach"))
+        if with_status:
+            finished &= set(m[:7] for m in _done(spark, sink, "status"))
+        staged = (
+            _read(spark, staged_path, schemas.with_field(schemas.SERIES, "month_label", T.StringType()))
+            .filter(~F.col("month_label").isin(sorted(finished)))
+            .select("river_id", "time", "q")
+        )
         months = staged.select(F.trunc("time", "month").alias("month"), F.to_date("time").alias("day")).distinct()
         closed = (
             months.filter(F.col("day") == F.last_day("month")).select("month").distinct()
