@@ -59,33 +59,36 @@ def network_summary(spark: SparkSession, root: str) -> DataFrame:
 def ingest(runoff_raw: DataFrame, archive_times: DataFrame) -> DataFrame:
     """Trimmed, validated runoff: one row per (valid_time, latitude, longitude), with batch and ro.
 
-    Exact copies count once and each batch's unfinished last day is dropped first. The job then
-    fails, with no output, on any NaN or NULL runoff left, on a cell-hour delivered in two
-    batches, on an uneven step from the archive into the new times (gap, repeat or overlap) and when
-    no row remains. The result is written to the checkpoint folder, so later stages do not repeat
-    the validation scans.
+    Each batch's unfinished last day is dropped first (a filter against the per-batch maxima, one
+    row per landed file). A single aggregation per cell-hour then collapses exact copies and finds
+    both missing values and cell-hours landed in two batches; its result is written to the
+    checkpoint folder, so the checks and later stages read it instead of the raw files. The job
+    fails, with no output, on any NaN or NULL runoff left, on a cell-hour delivered in two batches,
+    on an uneven step from the archive into the new times (gap, repeat or overlap) and when no row
+    remains.
     """
-    rows = runoff_raw.distinct()
-    trimmed = materialize(planning.trim_partial_days(rows), "ingest-trimmed")
-    # One aggregation per cell-hour finds both missing values and cell-hours landed in two batches.
-    per_cell = (
-        trimmed.groupBy("valid_time", "latitude", "longitude")
-        .agg(F.count_distinct("batch").alias("_batches"),
-             F.max((F.col("ro").isNull() | F.isnan("ro")).cast("int")).alias("_missing"))
-        .filter((F.col("_batches") > 1) | (F.col("_missing") > 0))
-        .limit(10).collect()
+    trimmed = planning.trim_partial_days(runoff_raw)
+    missing = F.col("ro").isNull() | F.isnan("ro")
+    cells = materialize(
+        trimmed.groupBy("valid_time", "latitude", "longitude").agg(
+            F.min("batch").alias("batch"), F.max("batch").alias("_last_batch"),
+            F.max(F.when(~missing, F.col("ro"))).alias("ro"),
+            F.max(missing.cast("int")).alias("_missing"),
+        ),
+        "ingest-cells",
     )
-    if not per_cell:
-        planning.require_rows(trimmed, "no runoff row remains after trimming unfinished days")
-    missing = [r.valid_time for r in per_cell if r._missing]
-    if missing:
-        raise ValidationError(f"missing runoff values after trimming at {missing}")
-    if per_cell:
-        raise ValidationError(f"cell-hours delivered in two batches: {[(r.valid_time, r.latitude, r.longitude) for r in per_cell]}")
-    gaps = checks.check_time_continuity(archive_times, trimmed).limit(10).collect()
+    problems = cells.filter((F.col("_missing") > 0) | (F.col("batch") != F.col("_last_batch"))).limit(10).collect()
+    if not problems:
+        planning.require_rows(cells, "no runoff row remains after trimming unfinished days")
+    gaps_missing = [r.valid_time for r in problems if r._missing]
+    if gaps_missing:
+        raise ValidationError(f"missing runoff values after trimming at {gaps_missing}")
+    if problems:
+        raise ValidationError(f"cell-hours delivered in two batches: {[(r.valid_time, r.latitude, r.longitude) for r in problems]}")
+    gaps = checks.check_time_continuity(archive_times, cells).limit(10).collect()
     if gaps:
         raise ValidationError(f"runoff does not continue the archive evenly: {[(r.prev_time, r.time, r.gap) for r in gaps]}")
-    return tables.normalize_flow(trimmed, "ro").select("batch", "valid_time", "latitude", "longitude", "ro")
+    return cells.select("batch", "valid_time", "latitude", "longitude", "ro")
 
 
 def archived_times(spark: SparkSession, root: str) -> DataFrame:
