@@ -169,13 +169,14 @@ def append_discharge(spark: SparkSession, root: str, warehouse: str | None = Non
     """
     prepare(spark)
     wh = warehouse or scratch_path(spark, "append")
-    routed = tables.scan_routed(spark, root)
+    # Copies need no separate distinct: the append aggregation collapses them per key.
+    routed = tables.normalize_flow(tables.read_raw(spark, root, "routed"))
     hourly = tables.scan_discharge(spark, root, "hourly")
     appended = sinks.read_or_empty(spark, os.path.join(wh, "hourly"), schemas.with_field(schemas.SERIES, "day", T.DateType()))
     archive = hourly.unionByName(appended.select("river_id", "time", "q"))
     new = append_plan(routed, archive, tables.scan_network(spark, root))
     end = planning.latest(archive)
-    sinks.write_partitions(routed.filter(F.col("time") <= end), os.path.join(wh, "late"), ["batch"])
+    sinks.write_partitions(routed.filter(F.col("time") <= end).distinct(), os.path.join(wh, "late"), ["batch"])
     append_to_archives(spark, new, wh)
     stored = spark.read.parquet(os.path.join(wh, "hourly")).select("river_id", "time", "q")
     verify_archive(hourly.unionByName(stored), planning.latest_value(hourly), "hourly",
