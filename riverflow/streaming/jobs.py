@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,10 +46,13 @@ def run_available(stream: DataFrame, handler, sink: str) -> None:
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as err:
+        raise ValidationError(f"the stream stopped: {err}") from err
     error = query.exception()
     if error is not None:
-        raise ValidationError(str(error))
+        raise ValidationError(f"the stream stopped: {error}")
 
 
 def _sink(spark: SparkSession, name: str, sink: str | None) -> str:

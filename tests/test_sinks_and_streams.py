@@ -84,3 +84,12 @@ def test_stream_append_and_status_equal_batch(spark, sf0001, tmp_dir):
     statuses = stream_jobs.stream_basin_status(spark, sf0001, os.path.join(tmp_dir, "s")).collect()
     assert diff(statuses, status_jobs.basin_status(spark, sf0001).collect()) is None
     assert sinks.exists(spark, os.path.join(tmp_dir, "s", "tiles"))
+
+
+def test_stream_stops_on_a_failing_batch(spark, data_dir, tmp_dir):
+    from riverflow.errors import ValidationError
+    import pytest
+    # The odd tables hold missing runoff inside finished days, so ingest must refuse the batch.
+    with pytest.raises(ValidationError):
+        stream_jobs.stream_runoff_ingest(spark, os.path.join(data_dir, "odd"), tmp_dir)
+    assert not sinks.exists(spark, os.path.join(tmp_dir, "released"))
