@@ -157,6 +157,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return joined.mapInArrow(run, f"row {row_type}, cut struct<kept_text:string,n_words:long,n_removed:long>")
 
 
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with the kept words as text, where words were removed, and without rows that lost all their
+    words; an ``n_chars`` column follows the text."""
+    changed = remove_repeats(docs).where("cut.n_removed = 0 or cut.n_removed < cut.n_words")
+    new = {"text": F.when(F.col("cut.n_removed") > 0, F.col("cut.kept_text")).otherwise(F.col("row.text"))}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("cut.n_removed") > 0, F.length("cut.kept_text").cast(docs.schema["n_chars"].dataType)).otherwise(
+            F.col("row.n_chars"))
+    return changed.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+
+
 def deduplicated_words(spark: SparkSession, root: str) -> DataFrame:
     """Remove repeated passages from all documents; return the counts of words and a digest of what is kept."""
     prepare(spark)

@@ -132,6 +132,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_from: float = TOXIC
                     (F.col("score") >= toxic_from).cast("int").alias("predicted")))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, toxic_from: float = TOXIC_FROM) -> DataFrame:
+    """The rows of ``docs`` whose score stays below ``toxic_from``; all columns stay."""
+    model = fit(*training_sample(docs, labels, "toxic", SAMPLE_OF_CLASS, SAMPLE_CHARS))
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(model.score(pc.fill_null(part.column(text), "")) < toxic_from))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Score every document for toxicity."""
     prepare(spark)

@@ -31,7 +31,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
     text = batch.column(batch.schema.get_field_index(column))
     if len(text) == 0:
         return
-    ends = text_bytes(text)[1][1:]
+    ends = text_bytes(text)[1][1:]  # a null adds no bytes
     start = 0
     while start < len(text):
         before = ends[start - 1] if start else 0
