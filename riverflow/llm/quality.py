@@ -57,7 +57,8 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> np.ndarray:
     bags = []
     for text in texts:
         buckets, counts = np.unique(ngram_buckets(pa.array([text]))[0], return_counts=True)
-        bags.append((np.append(buckets, 1 << BITS), np.append(SCALE * counts / max(1, counts.sum()), 1.0)))
+        bags.append((np.append(buckets, 1 << BITS).astype(np.int32),
+                     np.append(SCALE * counts / max(1, counts.sum()), 1.0).astype(np.float32)))
     rng = np.random.default_rng(seed)
     for _ in range(EPOCHS):
         for i in rng.permutation(len(bags)):

@@ -80,17 +80,18 @@ def _weights(bag: tuple[np.ndarray, np.ndarray], rarity: np.ndarray) -> np.ndarr
 
 def fit(texts: list[str], labels: list[int], seed: int = 7) -> SubwordModel:
     """Train embeddings and softmax together by stochastic gradient descent on the log loss."""
-    bags = [bag for text in texts for bag in subword_bags(pa.array([text]))]
     holders = np.zeros(1 << BITS)
-    for buckets, _ in bags:
-        holders[buckets] += 1
-    known = holders >= max(2, MIN_SHARE * len(bags))
-    rarity = np.where(known, np.log((len(bags) + 1) / np.maximum(holders, 1)), 0).astype(np.float32)
+    for text in texts:
+        for buckets, _ in subword_bags(pa.array([text])):
+            holders[buckets] += 1
+    known = holders >= max(2, MIN_SHARE * len(texts))
+    rarity = np.where(known, np.log((len(texts) + 1) / np.maximum(holders, 1)), 0).astype(np.float32)
     examples = []
-    for buckets, counts in bags:
-        kept = known[buckets]
-        bag = buckets[kept], counts[kept]
-        examples.append((bag[0], _weights(bag, rarity)))
+    for text in texts:  # read twice, as the n-grams that get no vector would take most of the memory
+        for buckets, counts in subword_bags(pa.array([text])):
+            kept = known[buckets]
+            bag = buckets[kept], counts[kept].astype(np.float32)
+            examples.append((bag[0], _weights(bag, rarity)))
 
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-0.1 / DIMENSIONS, 0.1 / DIMENSIONS, (1 << BITS, DIMENSIONS)).astype(np.float32)
