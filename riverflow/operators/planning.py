@@ -174,8 +174,3 @@ def require_rows(df: DataFrame, message: str) -> None:
     if df.isEmpty():
         raise ValidationError(message)
 
-
-def ordered_axis(times: DataFrame, col: str = "time") -> DataFrame:
-    """Distinct times sorted, with the previous time; the axis is bounded by the time span."""
-    w = Window.orderBy(col)
-    return times.select(col).distinct().withColumn("prev_time", F.lag(col).over(w))

@@ -31,16 +31,6 @@ def daily_mean(hourly: DataFrame) -> DataFrame:
     )
 
 
-def complete_days_mean(hourly: DataFrame, hours_per_day: int = 24) -> DataFrame:
-    """Daily means of only those days whose 24 hourly steps are all present for the reach."""
-    return (
-        hourly.groupBy("river_id", day_start().alias("time"))
-        .agg(F.avg("q").alias("q"), F.count(F.lit(1)).alias("_steps"))
-        .filter(F.col("_steps") >= hours_per_day)
-        .drop("_steps")
-    )
-
-
 def monthly_mean(daily: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """Mean of daily means per reach and month, labelled at the month's first day.
 
@@ -87,7 +77,8 @@ def daily_vs_hourly(daily: DataFrame, hourly: DataFrame, rel_tol: float = 1e-6)
 def monthly_vs_daily(monthly: DataFrame, daily: DataFrame, rel_tol: float = 1e-6) -> DataFrame:
     """Archived monthly values that disagree with the mean of the month's daily values.
 
-    Only months whose every calendar day is present in ``daily`` are audited.
+    Only months whose every calendar day is present in ``daily`` are audited; a reach without daily rows
+    in such a month is reported too.
     """
     days = daily.select(F.trunc("time", "month").alias("month"), F.to_date("time").alias("day"), "river_id", "q")
     full_months = (
@@ -100,7 +91,8 @@ def monthly_vs_daily(monthly: DataFrame, daily: DataFrame, rel_tol: float = 1e-6
         days.join(full_months, "month", "left_semi")
         .groupBy("river_id", "month").agg(F.avg("q").alias("daily_mean"))
     )
-    joined = monthly.select("river_id", "month", F.col("q").alias("monthly_q")).join(means, ["river_id", "month"])
+    joined = monthly.select("river_id", "month", F.col("q").alias("monthly_q")).join(
+        full_months, "month", "left_semi").join(means, ["river_id", "month"], "left")
     return _disagreements(joined, "monthly_q", "daily_mean", rel_tol).select(
         "river_id", "month", "monthly_q", "daily_mean", "diff")
 
@@ -112,9 +104,9 @@ def _disagreements(df: DataFrame, archived: str, recomputed: str, rel_tol: float
 
 
 def order_statistics(df: DataFrame, keys: list[str], value: str, levels: dict[str, float]) -> DataFrame:
-    """Per group: ``n`` and, for each level p, the group's value at sorted position floor(p·(n−1)).
+    """Per group: ``n`` and, for each level p, the group's value at the sorted position nearest to p·(n−1).
 
-    Returned values are values of the data, with a rank error below one. Missing values are
+    Returned values are values of the data, with a rank error of half a rank at most. Missing values are
     skipped. The sort is a window partitioned by the group keys, so groups are spread over tasks and
     spill to disk rather than being collected into arrays; the second aggregation reuses the same
     partitioning and needs no further shuffle.
@@ -127,7 +119,7 @@ def order_statistics(df: DataFrame, keys: list[str], value: str, levels: dict[st
     })
     aggs = [F.first("_n").alias("n")]
     for name, p in levels.items():
-        target = F.floor(F.lit(p) * (F.col("_n") - 1))
+        target = F.round(F.lit(p) * (F.col("_n") - 1))
         aggs.append(F.max(F.when(F.col("_i") == target, F.col("_v"))).alias(name))
     return ranked.groupBy(*keys).agg(*aggs).withColumn("n", F.col("n").cast("bigint"))
 
@@ -147,6 +139,6 @@ def reach_climatology(daily: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "complete_days_mean", "complete_months", "daily_mean", "daily_vs_hourly", "flow_duration_curve",
+    "complete_months", "daily_mean", "daily_vs_hourly", "flow_duration_curve",
     "monthly_mean", "monthly_vs_daily", "order_statistics", "reach_climatology", "update_monthly_archive",
 ]

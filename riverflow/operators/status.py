@@ -31,24 +31,22 @@ def basin_flow(monthly: DataFrame, pairs: DataFrame, month_axis: DataFrame | Non
     """Sum of member reaches' monthly flow per basin and month; 0 when every member is missing.
 
     The join on ``river_id`` is the only shuffle of the monthly rows; the sum aggregates partially
-    before the second shuffle on ``(hybas_id, month)``. Basins none of whose members appear in the
-    archive still get one row per month of ``month_axis`` (default: the archive's months), with 0.
-    They are found from the aggregated sums, whose shuffle Spark reuses rather than recomputes.
+    before the second shuffle on ``(hybas_id, month)``. Every basin gets one row per month of
+    ``month_axis`` (default: the archive's months), also for months in which no member has a row.
     """
     members = distinct_pairs(pairs)
     sums = (
         monthly.select("river_id", "month", "q")
         .join(members, "river_id")
         .groupBy("hybas_id", "month")
-        .agg(F.coalesce(F.sum("q"), F.lit(0.0)).alias("q"))
+        .agg(F.sum("q").alias("q"))
     )
     axis = month_axis if month_axis is not None else monthly.select("month").distinct()
-    orphans = members.select("hybas_id").distinct().join(sums.select("hybas_id").distinct(), "hybas_id", "left_anti")
     # The month axis is bounded by the archive's time span; it is gathered into one array by a
-    # scalar subquery, and each member-less basin explodes it locally.
+    # scalar subquery, and each basin explodes it locally.
     months = axis.agg(F.collect_set("month")).scalar()
-    filler = orphans.select("hybas_id", F.explode(months).alias("month"), F.lit(0.0).alias("q"))
-    return sums.unionByName(filler)
+    grid = members.select("hybas_id").distinct().select("hybas_id", F.explode(months).alias("month"))
+    return grid.join(sums, ["hybas_id", "month"], "left").select("hybas_id", "month", F.coalesce("q", F.lit(0.0)).alias("q"))
 
 
 def in_baseline(df: DataFrame, col: str = "month", start: str = BASELINE_START, end: str = BASELINE_END) -> DataFrame:

@@ -111,8 +111,7 @@ def rebuild_monthly_layouts(spark: SparkSession, root: str, target: str | None =
 
 def read_layout(spark: SparkSession, target: str, layout: str) -> DataFrame:
     """Read one monthly layout back as ``(river_id, month, q)``."""
-    df = spark.read.parquet(os.path.join(target, f"monthly_{layout}"))
-    return df.select("river_id", "month", "q")
+    return sinks.read_or_empty(spark, os.path.join(target, f"monthly_{layout}"), schemas.MONTHLY).select("river_id", "month", "q")
 
 
 def append_plan(routed: DataFrame, hourly: DataFrame, network: DataFrame) -> DataFrame:
@@ -170,18 +169,32 @@ def append_discharge(spark: SparkSession, root: str, warehouse: str | None = Non
     prepare(spark)
     wh = warehouse or scratch_path(spark, "append")
     # Copies need no separate distinct: the append aggregation collapses them per key.
-    routed = tables.normalize_flow(tables.read_raw(spark, root, "routed"))
-    hourly = tables.scan_discharge(spark, root, "hourly")
-    appended = sinks.read_or_empty(spark, os.path.join(wh, "hourly"), schemas.with_field(schemas.SERIES, "day", T.DateType()))
-    archive = hourly.unionByName(appended.select("river_id", "time", "q"))
+    append_routed(spark, root, tables.normalize_flow(tables.read_raw(spark, root, "routed")), wh)
+    return appended_series(spark, wh, "hourly")
+
+
+def appended_series(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """The rows that earlier appends added to the hourly or daily archive below ``warehouse``."""
+    series = schemas.with_field(schemas.SERIES, "day", T.DateType())
+    return sinks.read_or_empty(spark, os.path.join(warehouse, name), series).select("river_id", "time", "q")
+
+
+def append_routed(spark: SparkSession, root: str, routed: DataFrame, warehouse: str) -> int:
+    """Append ``routed`` to the archives of ``root`` as continued below ``warehouse``, with all checks;
+    returns the number of hourly rows added."""
+    hourly, daily = (tables.scan_discharge(spark, root, name) for name in ("hourly", "daily"))
+    appended = appended_series(spark, warehouse, "hourly")
+    archive = hourly.unionByName(appended)
     new = append_plan(routed, archive, tables.scan_network(spark, root))
     end = planning.latest(archive)
-    sinks.write_partitions(routed.filter(F.col("time") <= end).distinct(), os.path.join(wh, "late"), ["batch"])
-    append_to_archives(spark, new, wh)
-    stored = spark.read.parquet(os.path.join(wh, "hourly")).select("river_id", "time", "q")
-    verify_archive(hourly.unionByName(stored), planning.latest_value(hourly), "hourly",
-                   os.path.join(wh, "_verify", "hourly_missing"))
-    return stored
+    # Rows that an earlier call appended are not late, though the archive now ends after them.
+    late = routed.filter(F.col("time") <= end).join(appended.select("river_id", "time"), ["river_id", "time"], "left_anti")
+    sinks.merge_partitions(late, os.path.join(warehouse, "late"), schemas.ROUTED, ["batch"], ["river_id", "time"])
+    append_to_archives(spark, new, warehouse, hourly)
+    for name, given in (("hourly", hourly), ("daily", daily)):
+        verify_archive(given.unionByName(appended_series(spark, warehouse, name)), planning.latest_value(given), name,
+                       os.path.join(warehouse, "_verify", f"{name}_missing"))
+    return new.count()
 
 
 def verify_archive(series: DataFrame, since, name: str, report_dir: str | None = None) -> int:
@@ -203,19 +216,24 @@ def verify_archive(series: DataFrame, since, name: str, report_dir: str | None =
     return n
 
 
-def append_to_archives(spark: SparkSession, new_hourly: DataFrame, warehouse: str) -> dict:
-    """Append hourly rows and the daily means of completed days to the archives in ``warehouse``.
+def append_to_archives(spark: SparkSession, new_hourly: DataFrame, warehouse: str, archive: DataFrame) -> dict:
+    """Append hourly rows and the means of their days to the archives in ``warehouse``.
 
-    Both archives are partitioned by day; only the days being appended are (re)written, so
-    repeating the call after a success leaves the archives unchanged. A day enters the daily
-    archive once all 24 of its hours are in the hourly archive below ``warehouse``; a day cut by the
-    end of a batch is written when the next batch completes it.
+    Both archives are partitioned by day, and only the days being appended are written again, so
+    repeating the call after a success leaves them unchanged. A day may arrive in parts: its hours are
+    merged with those stored before, and its mean is taken over all hours that ``archive`` and
+    ``warehouse`` now hold.
     """
     hourly_path = os.path.join(warehouse, "hourly")
     daily_path = os.path.join(warehouse, "daily")
-    rows = new_hourly.select("river_id", "time", "q")
-    sinks.write_partitions(rows.withColumn("day", F.to_date("time")), hourly_path, ["day"], ["river_id", "time"])
-    daily = rollups.complete_days_mean(spark.read.parquet(hourly_path).join(
-        rows.select(F.to_date("time").alias("day")).distinct(), "day", "left_semi"))
+    rows = new_hourly.select("river_id", "time", "q").withColumn("day", F.to_date("time"))
+    first = rows.agg(F.min("day")).first()[0]
+    if first is None:
+        return {"hourly": hourly_path, "daily": daily_path}
+    series = schemas.with_field(schemas.SERIES, "day", T.DateType())
+    sinks.merge_partitions(rows, hourly_path, series, ["day"], ["river_id", "time"])
+    before = archive.filter(F.col("time") >= F.lit(first.isoformat()).cast("timestamp")).withColumn("day", F.to_date("time"))
+    hours = sinks.read_or_empty(spark, hourly_path, series).unionByName(before.select(*series.fieldNames()))
+    daily = rollups.daily_mean(hours.join(rows.select("day").distinct(), "day", "left_semi"))
     sinks.write_partitions(daily.withColumn("day", F.to_date("time")), daily_path, ["day"], ["river_id"])
     return {"hourly": hourly_path, "daily": daily_path}

@@ -42,9 +42,7 @@ def render_status_tiles(spark: SparkSession, root: str, res: float = RESOLUTION,
     """
     path = target or scratch_path(spark, "status-tiles")
     write_tiles(raster.raster_tiles(status_pixels(spark, root, res)), path)
-    if not sinks.exists(spark, path):
-        return spark.createDataFrame([], TILES)
-    return spark.read.parquet(path).select("month", "tile_row", "tile_col", "cells")
+    return sinks.read_or_empty(spark, path, TILES).select("month", "tile_row", "tile_col", "cells")
 
 
 def write_tiles(tiles: DataFrame, target: str) -> None:

@@ -63,7 +63,8 @@ def ingest(runoff_raw: DataFrame, archive_times: DataFrame) -> DataFrame:
     row per landed file). A single aggregation per cell-hour then collapses exact copies and finds
     both missing values and cell-hours landed in two batches; its result is written to the
     checkpoint folder, so the checks and later stages read it instead of the raw files. The job
-    fails, with no output, on any NaN or NULL runoff left, on a cell-hour delivered in two batches,
+    fails, with no output, on any NaN or NULL runoff left, on a cell-hour delivered in two batches or
+    with two values,
     on an uneven step from the archive into the new times (gap, repeat or overlap) and when no row
     remains.
     """
@@ -72,19 +73,20 @@ def ingest(runoff_raw: DataFrame, archive_times: DataFrame) -> DataFrame:
     cells = materialize(
         trimmed.groupBy("valid_time", "latitude", "longitude").agg(
             F.min("batch").alias("batch"), F.max("batch").alias("_last_batch"),
-            F.max(F.when(~missing, F.col("ro"))).alias("ro"),
+            F.min(F.when(~missing, F.col("ro"))).alias("ro"), F.max(F.when(~missing, F.col("ro"))).alias("_high"),
             F.max(missing.cast("int")).alias("_missing"),
         ),
         "ingest-cells",
     )
-    problems = cells.filter((F.col("_missing") > 0) | (F.col("batch") != F.col("_last_batch"))).limit(10).collect()
+    differs = F.col("ro") != F.col("_high")
+    problems = cells.filter((F.col("_missing") > 0) | (F.col("batch") != F.col("_last_batch")) | differs).limit(10).collect()
     if not problems:
         planning.require_rows(cells, "no runoff row remains after trimming unfinished days")
     gaps_missing = [r.valid_time for r in problems if r._missing]
     if gaps_missing:
         raise ValidationError(f"missing runoff values after trimming at {gaps_missing}")
     if problems:
-        raise ValidationError(f"cell-hours delivered in two batches: {[(r.valid_time, r.latitude, r.longitude) for r in problems]}")
+        raise ValidationError(f"cell-hours delivered in two batches or with two values: {[(r.valid_time, r.latitude, r.longitude) for r in problems]}")
     gaps = checks.check_time_continuity(archive_times, cells).limit(10).collect()
     if gaps:
         raise ValidationError(f"runoff does not continue the archive evenly: {[(r.prev_time, r.time, r.gap) for r in gaps]}")
@@ -225,8 +227,7 @@ def forecast_inits(net: DataFrame, states: DataFrame, time) -> DataFrame:
         "vpu",
         F.col("river_id").cast("int").alias("rivid"),
         t.alias("time"),
-        qout.alias("qout").alias("qout", metadata={"units": "m3 s-1",
-                                                   "long_name": "instantaneous river water discharge downstream of each river reach"}),
+        qout.alias("qout").alias("qout", metadata={"units": "m3 s-1"}),
         F.lit(0.0).alias("lat"),
         F.lit(0.0).alias("lon"),
     )
@@ -280,8 +281,9 @@ def route_and_write(spark: SparkSession, runoff: DataFrame, weights: DataFrame,
     if todo_net.isEmpty():
         return spark.read.parquet(os.path.join(warehouse, "routed")) if sinks.exists(spark, os.path.join(warehouse, "routed")) \
             else spark.createDataFrame([], schemas.ROUTED)
-    flows = route_runoff_frames(spark, runoff, weights.join(todo_net.select("vpu").distinct(), "vpu", "left_semi"),
-                                todo_net, states, resume_time, max_reaches)
+    todo = todo_net.select("vpu").distinct()
+    flows = route_runoff_frames(spark, runoff, weights.join(todo, "vpu", "left_semi"), todo_net,
+                                states.join(todo, "vpu", "left_semi"), resume_time, max_reaches)
     flows = materialize(flows, "routed-flows")
     write_routed(flows, runoff, todo_net, os.path.join(warehouse, "routed"))
     end_state = flows.filter(F.col("time") == last).join(

@@ -87,6 +87,7 @@ TABLES: dict[str, T.StructType] = {
     "network": NETWORK,
     "weights": WEIGHTS,
     "runoff": RUNOFF,
+    "runoff_next": RUNOFF,
     "final_states": STATE,
     "hourly": SERIES,
     "daily": SERIES,

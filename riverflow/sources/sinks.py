@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riverflow.session import materialize
+
 PROGRESS = T.StructType([
     T.StructField("done", T.BooleanType()),
     T.StructField("sink", T.StringType()),
@@ -37,6 +39,19 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_c
     )
 
 
+def merge_partitions(df: DataFrame, path: str, schema: T.StructType, partition_cols: list[str], sort_cols: list[str]) -> None:
+    """Add ``df`` to what the partitions hold, exact copies once.
+
+    The rows of a partition may so arrive in parts, and a repeated call changes nothing. Only partitions
+    that ``df`` has rows for are read and written again.
+    """
+    spark = df.sparkSession
+    new = materialize(df.select(*schema.fieldNames()), "arrived-rows")
+    stored = read_or_empty(spark, path, schema).join(new.select(*partition_cols).distinct(), partition_cols, "left_semi")
+    merged = materialize(new.unionByName(stored.select(*schema.fieldNames())).distinct(), "merged-partitions")
+    write_partitions(merged, path, partition_cols, sort_cols)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists (through the Hadoop file system of the session)."""
     jvm = spark.sparkContext._jvm

@@ -29,12 +29,12 @@ from riverflow.sources import sinks, tables
 
 
 def file_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The table's landed files as a stream with the declared schema."""
-    return (
-        spark.readStream.schema(schemas.TABLES[table])
-        .option("pathGlobFilter", f"{table}.parquet")
-        .parquet(root)
-    )
+    """The table's landed files as a stream with the declared schema.
+
+    The table may be a single file or a folder that gains files. A stream lists either only through a
+    pattern, so the last letter of the name is given as one.
+    """
+    return spark.readStream.schema(schemas.TABLES[table]).parquet(os.path.join(root, f"{table}.parque[t]"))
 
 
 def run_available(stream: DataFrame, handler, sink: str) -> None:
@@ -84,6 +84,8 @@ def _release_batches(spark: SparkSession, root: str):
         for row in order:
             if row.batch in done:
                 continue
+            if planning.trim_partial_days(landed.filter(F.col("batch") == row.batch)).isEmpty():
+                continue  # nothing but an unfinished day, which is delivered again when it is whole
             released = _read(spark, released_path, RELEASED)
             archive = routing_jobs.archived_times(spark, root).unionByName(released.select(F.col("valid_time").alias("time")))
             rows = routing_jobs.ingest(landed.filter(F.col("batch") == row.batch), archive)
@@ -114,6 +116,8 @@ def _route_batches(spark: SparkSession, root: str):
         for row in order:
             if row.batch in done:
                 continue
+            if planning.trim_partial_days(landed.filter(F.col("batch") == row.batch)).isEmpty():
+                continue
             routed = _read(spark, os.path.join(sink, "routed"), schemas.ROUTED)
             archive = routing_jobs.archived_times(spark, root).unionByName(routed.select("time"))
             runoff = routing_jobs.ingest(landed.filter(F.col("batch") == row.batch), archive)
@@ -142,9 +146,13 @@ def _append_complete_batches(spark: SparkSession, root: str):
 
     def handle(df: DataFrame, sink: str) -> None:
         staged_path = os.path.join(sink, "staged")
-        sinks.write_partitions(tables.normalize_flow(df).distinct(), staged_path, ["batch", "vpu"], ["river_id", "time"])
-        done = _done(spark, sink, "appended")
-        waiting = _read(spark, staged_path, schemas.ROUTED).filter(~F.col("batch").isin(done)).distinct()
+        sinks.merge_partitions(tables.normalize_flow(df), staged_path, schemas.ROUTED, ["batch", "vpu"], ["river_id", "time"])
+        # A batch that was appended is looked at again when more of it arrives.
+        arrived = {r.batch for r in df.select("batch").distinct().collect()}
+        done = [batch for batch in _done(spark, sink, "appended") if batch not in arrived]
+        appended = _read(spark, os.path.join(sink, "hourly"), schemas.with_field(schemas.SERIES, "day", T.DateType())).select("river_id", "time", "q")
+        waiting = _read(spark, staged_path, schemas.ROUTED).filter(~F.col("batch").isin(done)).join(
+            appended.select("river_id", "time"), ["river_id", "time"], "left_anti")
         n_regions = regions.agg(F.count(F.lit(1))).scalar()
         complete = (
             waiting.select("batch", "vpu").distinct().join(regions, "vpu")
@@ -154,12 +162,11 @@ def _append_complete_batches(spark: SparkSession, root: str):
         ready = waiting.join(complete, "batch", "left_semi")
         if ready.isEmpty():
             return
-        appended = _read(spark, os.path.join(sink, "hourly"), schemas.with_field(schemas.SERIES, "day", T.DateType())).select("river_id", "time", "q")
         archive = hourly.unionByName(appended)
         new = archive_jobs.append_plan(ready, archive, net)
         late = ready.join(new.select("river_id", "time"), ["river_id", "time"], "left_anti")
         sinks.write_partitions(late, os.path.join(sink, "late"), ["batch"])
-        archive_jobs.append_to_archives(spark, new, sink)
+        archive_jobs.append_to_archives(spark, new, sink, hourly)
         sinks.record_progress(spark, sink, "appended", complete, "batch")
     return handle
 
@@ -169,26 +176,32 @@ def stream_append_discharge(spark: SparkSession, root: str, sink: str | None = N
     prepare(spark)
     target = _sink(spark, "append", sink)
     run_available(file_stream(spark, root, "routed"), _append_complete_batches(spark, root), target)
-    return spark.read.parquet(os.path.join(target, "hourly")).select("river_id", "time", "q")
+    return _read(spark, os.path.join(target, "hourly"), schemas.with_field(schemas.SERIES, "day", T.DateType())).select("river_id", "time", "q")
 
 
 # -- daily rollup ----------------------------------------------------------------------------------
 
 def _close_days(spark: SparkSession, root: str):
-    end = planning.latest(tables.read_raw(spark, root, "hourly"))
+    hourly = tables.read_raw(spark, root, "hourly")
+    end = planning.latest(hourly)
+    reaches = materialize(hourly.select("river_id").distinct(), "archived-reaches")
+    n_reaches = reaches.count()
+    series = schemas.with_field(schemas.SERIES, "day", T.DateType())
 
     def handle(df: DataFrame, sink: str) -> None:
         staged_path = os.path.join(sink, "staged")
         fresh = tables.normalize_flow(df).filter(F.col("time") > end).select("river_id", "time", "q").distinct()
-        sinks.write_partitions(fresh.withColumn("day", F.to_date("time")), staged_path, ["day"], ["river_id", "time"])
+        fresh = fresh.join(reaches, "river_id", "left_semi")
+        sinks.merge_partitions(fresh.withColumn("day", F.to_date("time")), staged_path, series, ["day"], ["river_id", "time"])
         done = _done(spark, sink, "days")
         staged = (
-            _read(spark, staged_path, schemas.with_field(schemas.SERIES, "day", T.DateType()))
+            _read(spark, staged_path, series)
             .filter(~F.col("day").cast("string").isin(done))
             .select("river_id", "time", "q").distinct()
             .withColumn("day", F.to_date("time"))
         )
-        full = staged.groupBy("day").agg(F.count_distinct("time").alias("_h")).filter(F.col("_h") == 24).select("day")
+        whole = staged.groupBy("day", "river_id").agg(F.count_distinct("time").alias("_h")).filter(F.col("_h") == 24)
+        full = whole.groupBy("day").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == n_reaches).select("day")
         closing = staged.join(full, "day", "left_semi")
         if closing.isEmpty():
             return
@@ -216,7 +229,8 @@ def _close_months(spark: SparkSession, root: str, with_status: bool):
     def handle(df: DataFrame, sink: str) -> None:
         staged_path = os.path.join(sink, "staged")
         fresh = tables.normalize_flow(df).select("river_id", "time", "q").distinct()
-        sinks.write_partitions(fresh.withColumn("month_label", sinks.month_label("time")), staged_path,
+        sinks.merge_partitions(fresh.withColumn("month_label", sinks.month_label("time")), staged_path,
+                               schemas.with_field(schemas.SERIES, "month_label", T.StringType()),
                                ["month_label"], ["river_id", "time"])
         finished = set(m[:7] for m in _done(spark, sink, "by_reach"))
         if with_status:

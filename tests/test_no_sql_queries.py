@@ -16,7 +16,7 @@ from test_raster import brute_force_cells
 
 def _order_stat(values, p):
     values = sorted(values)
-    return values[math.floor(p * (len(values) - 1))]
+    return values[math.floor(p * (len(values) - 1) + 0.5)]
 
 
 def _rank_ok(values, v, p, tol):
@@ -119,3 +119,13 @@ def test_partition_network_on_test_network(spark, sf001, max_reaches):
     units = routing_jobs.partition_network(spark, sf001, max_reaches).toPandas()
     assert len(units) == tables.scan_network(spark, sf001).count()
     assert (units.groupby("unit").size() <= max_reaches).all()
+
+
+def test_successive_runs_equal_one_run_over_all_runoff(spark, sf0001, tmp_dir):
+    got = weekly.successive_weekly_updates(spark, sf0001, os.path.join(tmp_dir, "steps"))
+    both = tables.read_raw(spark, sf0001, "runoff").unionByName(tables.read_raw(spark, sf0001, "runoff_next"))
+    whole = os.path.join(tmp_dir, "whole")
+    weekly.weekly_update(spark, sf0001, whole, landed=both)
+    end = got.agg({"time": "min"}).first()[0]
+    expected = archive_jobs.appended_series(spark, whole, "hourly").filter(archive_jobs.F.col("time") >= end)
+    assert got.count() > 0 and diff(got.collect(), expected.collect()) is None

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from compare import diff
 from riverflow.plans import archive_jobs, raster_jobs, routing_jobs, status_jobs
 from riverflow.sources import sinks, tables
@@ -37,9 +39,9 @@ def test_append_job_twice_adds_nothing(spark, sf0001, tmp_dir):
 
 def test_append_twice_adds_nothing(spark, sf0001, tmp_dir):
     new = archive_jobs.append_discharge(spark, sf0001)
-    archive_jobs.append_to_archives(spark, new, tmp_dir)
+    archive_jobs.append_to_archives(spark, new, tmp_dir, tables.scan_discharge(spark, sf0001, "hourly"))
     first = spark.read.parquet(os.path.join(tmp_dir, "hourly")).count(), spark.read.parquet(os.path.join(tmp_dir, "daily")).count()
-    archive_jobs.append_to_archives(spark, new, tmp_dir)
+    archive_jobs.append_to_archives(spark, new, tmp_dir, tables.scan_discharge(spark, sf0001, "hourly"))
     second = spark.read.parquet(os.path.join(tmp_dir, "hourly")).count(), spark.read.parquet(os.path.join(tmp_dir, "daily")).count()
     assert first == second == (new.count(), new.count() // 24)
 
@@ -93,3 +95,49 @@ def test_stream_stops_on_a_failing_batch(spark, data_dir, tmp_dir):
     with pytest.raises(ValidationError):
         stream_jobs.stream_runoff_ingest(spark, os.path.join(data_dir, "odd"), tmp_dir)
     assert not sinks.exists(spark, os.path.join(tmp_dir, "released"))
+
+
+def _copy_tables(spark, root, folder, **changed):
+    """The tables of ``root`` linked into ``folder``, with some of them replaced by frames."""
+    for name in os.listdir(root):
+        if name.removesuffix(".parquet") not in changed:
+            os.symlink(os.path.join(root, name), os.path.join(folder, name))
+    for name, df in changed.items():
+        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_day_appended_in_two_parts_equals_one_append(spark, sf0001, tmp_dir):
+    routed = tables.read_raw(spark, sf0001, "routed")
+    parts = [F.hour("time") < 12, F.hour("time") >= 12]
+    day = routed.filter(F.to_date("time") == "2026-02-01")
+    net, hourly = tables.scan_network(spark, sf0001), tables.scan_discharge(spark, sf0001, "hourly")
+    for part in parts:
+        new = archive_jobs.append_plan(tables.normalize_flow(day.filter(part)), hourly, net)
+        archive_jobs.append_to_archives(spark, new, os.path.join(tmp_dir, "parts"), hourly)
+    new = archive_jobs.append_plan(tables.normalize_flow(day), hourly, net)
+    archive_jobs.append_to_archives(spark, new, os.path.join(tmp_dir, "whole"), hourly)
+    for name in ("hourly", "daily"):
+        one, two = (archive_jobs.appended_series(spark, os.path.join(tmp_dir, kind), name) for kind in ("parts", "whole"))
+        assert one.count() > 0 and diff(one.collect(), two.collect()) is None
+
+
+def test_retry_leaves_the_late_rows_unchanged(spark, sf0001, tmp_dir):
+    counts = []
+    for _ in range(2):
+        archive_jobs.append_discharge(spark, sf0001, tmp_dir)
+        counts.append(spark.read.parquet(os.path.join(tmp_dir, "late")).count())
+    assert counts[0] == counts[1]
+
+
+def test_stream_sees_a_file_added_to_a_folder_and_days_in_parts(spark, sf0001, tmp_dir):
+    routed = tables.read_raw(spark, sf0001, "routed").filter(F.to_date("time").between("2026-02-01", "2026-02-02"))
+    first = F.pmod("vpu", F.lit(2)) == 0
+    root = os.path.join(tmp_dir, "tables")
+    os.mkdir(root)
+    _copy_tables(spark, sf0001, root, routed=routed.filter(first))
+    sink = os.path.join(tmp_dir, "sink")
+    assert stream_jobs.stream_daily_rollup(spark, root, sink).count() == 0
+    routed.filter(~first).write.mode("append").parquet(os.path.join(root, "routed.parquet"))
+    got = stream_jobs.stream_daily_rollup(spark, root, sink)
+    assert got.count() == 2 * tables.scan_network(spark, sf0001).count()
