@@ -155,9 +155,10 @@ def pack(sizes: list[int], capacity: int) -> list[list[int]]:
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """``pieces`` with the sequence_id that each goes to and its offset there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        rows = [batch for batch in batches if batch.num_rows]
+        if not rows:
             return
+        table = pa.Table.from_batches(rows)
         sizes = table["length"].to_numpy()
         waiting: dict[int, list[int]] = {}
         for i, size in enumerate(sizes.tolist()):
