@@ -103,8 +103,8 @@ def candidate_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     pairs, large = None, None
     for level in range(1, LEVELS + 1):
         here = places.where(F.col("level") == level)
-        if large is not None:
-            here = here.join(large.select(F.col("node").alias("parent")), "parent", "left_semi")
+        if large is not None:  # written, as the counts, the small buckets and the last level all read it
+            here = materialize(here.join(large.select(F.col("node").alias("parent")), "parent", "left_semi"), "split-buckets")
         here = here.select("node", "m")
         fixed = [F.min(F.struct(F.xxhash64("m.doc_id", F.lit(k)).alias("order"), "m")).alias(f"p{k}") for k in range(PIVOTS)]
         buckets = materialize(
