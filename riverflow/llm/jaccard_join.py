@@ -2,8 +2,8 @@
 
 The join follows chosen paths. At each node of a tree a set moves to the children named by a few of its
 shingles, sampled so that sets as similar as the threshold expect to share a child. Small buckets are
-compared by brute force. Larger ones are split by their next shared shingles, and on the last level each
-member is compared with a few fixed members. The whole tree is repeated RUNS times with new samples, which
+compared by brute force. Larger ones are split by their next shared shingles. What is still large on the last
+level is mostly one group of near copies: there each member is compared with the closest of many fixed members. The whole tree is repeated RUNS times with new samples, which
 leaves a similar pair unseen about once in 20,000.
 
 Documents with equal sets are joined as one, and every reported link is verified on the whole texts.
@@ -22,7 +22,7 @@ from riverflow.llm.words import Spans, mix, slices, split
 from riverflow.session import materialize, prepare
 
 SHINGLE, THRESHOLD = 5, 0.8
-RUNS, LEVELS, BUCKET, PIVOTS = 10, 3, 32, 3
+RUNS, LEVELS, BUCKET, PIVOTS, CLOSEST = 10, 3, 32, 64, 3
 #: Sketches of two similar sets differ in more bits about once in 100,000 pairs; small sets are not judged by them.
 SKETCH_DIFFERS, SKETCH_FROM = 52, 200
 _ROOTS = mix(np.arange(1, RUNS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -88,12 +88,32 @@ def _profiles(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, _PROFILE)
 
 
-def _alike(a: str, b: str, threshold: float) -> Column:
+def _differing(a: Column, b: Column) -> Column:
+    """In how many bits the sketches of two members differ."""
+    return sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(4)), F.lit(0))
+
+
+def _alike(a: Column, b: Column, threshold: float) -> Column:
     """Whether sizes and sketches leave room for the similarity."""
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    differing = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(4)), F.lit(0))
-    return (F.least(size_a, size_b) >= threshold * F.greatest(size_a, size_b)) & (
-        (F.least(size_a, size_b) < SKETCH_FROM) | (differing <= SKETCH_DIFFERS))
+    smaller, larger = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
+    return (smaller >= threshold * larger) & ((smaller < SKETCH_FROM) | (_differing(a, b) <= SKETCH_DIFFERS))
+
+
+def _closest_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of each member (node, m) of large buckets with the CLOSEST of its bucket's PIVOTS fixed members.
+
+    A fixed member is the least of its slot by a hash of the id, so buckets that hold the same group mostly
+    share them. A bucket's list is bounded, and no bucket is gathered in one task.
+    """
+    slot = F.pmod(F.xxhash64("m.doc_id"), F.lit(PIVOTS))
+    fixed = materialize(
+        members.groupBy("node", slot.alias("slot")).agg(F.min(F.struct(F.xxhash64("m.doc_id", F.lit(1)).alias("order"), "m")).alias("first"))
+        .groupBy("node").agg(F.collect_list("first.m").alias("fixed")), "fixed-members")
+    m = F.col("m")
+    near = F.filter("fixed", lambda p: (p["doc_id"] != m["doc_id"]) & _alike(m, p, threshold))
+    ranked = F.array_sort(F.transform(near, lambda p: F.struct(_differing(m, p).alias("differing"), p["doc_id"].alias("doc_id"))))
+    return members.join(fixed, "node").select("m.doc_id", F.explode(F.slice(ranked, 1, CLOSEST)).alias("p")).select(
+        F.least("doc_id", "p.doc_id").alias("a"), F.greatest("doc_id", "p.doc_id").alias("b"))
 
 
 def candidate_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -106,20 +126,15 @@ def candidate_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         if large is not None:  # written, as the counts, the small buckets and the last level all read it
             here = materialize(here.join(large.select(F.col("node").alias("parent")), "parent", "left_semi"), "split-buckets")
         here = here.select("node", "m")
-        fixed = [F.min(F.struct(F.xxhash64("m.doc_id", F.lit(k)).alias("order"), "m")).alias(f"p{k}") for k in range(PIVOTS)]
-        buckets = materialize(
-            here.groupBy("node").agg(F.count(F.lit(1)).alias("members"), *(fixed if level == LEVELS else [])).where("members > 1"),
-            "buckets")
+        buckets = materialize(here.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "buckets")
         large = buckets.where(F.col("members") > BUCKET)
         few = materialize(here.join(buckets.where(F.col("members") <= BUCKET).select("node"), "node"), "small-buckets")
         found = few.select("node", F.col("m").alias("x")).join(few.select("node", F.col("m").alias("y")), "node").where(
-            F.col("x.doc_id") < F.col("y.doc_id")).where(_alike("x", "y", threshold)).select(
+            F.col("x.doc_id") < F.col("y.doc_id")).where(_alike(F.col("x"), F.col("y"), threshold)).select(
             F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         pairs = found if pairs is None else pairs.unionByName(found)
-    pivots = materialize(large.select("node", F.explode(F.array(*(f"p{k}.m" for k in range(PIVOTS)))).alias("p")), "pivots")
-    found = here.join(pivots, "node").where("m.doc_id != p.doc_id").where(_alike("m", "p", threshold)).select(
-        F.least("m.doc_id", "p.doc_id").alias("a"), F.greatest("m.doc_id", "p.doc_id").alias("b"))
-    return pairs.unionByName(found).distinct()
+    members = materialize(here.join(large.select("node"), "node", "left_semi"), "large-buckets")
+    return pairs.unionByName(_closest_pairs(members, threshold)).distinct()
 
 
 def verified_links(docs: DataFrame, pairs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -164,7 +179,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     Documents joined by links, directly or over others, have one class_id, the smallest doc_id of them.
     ``n_links`` counts the other documents that the join found at the threshold or above; in buckets that
-    stay large on the last level it counts those among the fixed members only. Texts of under five words
+    stay large on the last level it counts those that held the class together. Texts of under five words
     are one shingle; null and empty texts have none, and are a class of their own. Rows without an id have a
     null class. Rows that repeat an id count as copies. Other columns are not read.
     """
