@@ -33,7 +33,7 @@ def dense_index(df: DataFrame, order_cols: list[str], name: str = "index", parti
     ).select("_part", F.coalesce("_off", F.lit(0)).alias("_off"))
     mask = (1 << _POSITION_BITS) - 1
     return (
-        ranged.join(F.broadcast(offsets), "_part")
+        ranged.join(offsets, "_part")
         .withColumn(name, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(mask)))
         .drop("_mid", "_part", "_off")
     )

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverflow.functions.times import instant
 from riverflow.operators.planning import latest
 
 
@@ -79,7 +80,7 @@ def check_time_continuity(archive_times: DataFrame, trimmed_runoff: DataFrame) -
     batch_times = trimmed_runoff.select("batch", F.col("valid_time").alias("time")).distinct()
     firsts = batch_times.groupBy("batch").agg(F.min("time").alias("_first"))
     ranked = firsts.withColumn("_part", F.row_number().over(Window.orderBy("_first", "batch")))
-    new = batch_times.join(F.broadcast(ranked), "batch").select("_part", "time")
+    new = batch_times.join(ranked, "batch").select("_part", "time")
     seq = arch.unionByName(new)
     w = Window.orderBy("_part", "time")
     steps = seq.withColumn("prev_time", F.lag("time").over(w)).filter(F.col("prev_time").isNotNull())
@@ -164,7 +165,7 @@ def check_append_overlap(routed: DataFrame, hourly: DataFrame) -> DataFrame:
 
 def check_discharge_missing(hourly: DataFrame, since) -> DataFrame:
     """Reaches with fewer non-missing values than steps at or after ``since``."""
-    recent = hourly.filter(F.col("time") >= F.lit(since).cast("timestamp"))
+    recent = hourly.filter(F.col("time") >= instant(since))
     steps = recent.select("time").distinct().agg(F.count(F.lit(1))).scalar()
     present = recent.groupBy("river_id").agg(F.count("q").alias("present"))
     return (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riverflow.errors import ValidationError
 from riverflow.functions.indexing import dense_index
+from riverflow.functions.times import instant
 
 
 def latest(df: DataFrame, col: str = "time") -> Column:
@@ -22,8 +23,9 @@ def latest(df: DataFrame, col: str = "time") -> Column:
 
 
 def latest_value(df: DataFrame, col: str = "time"):
-    """The maximum of ``col``, fetched to the driver (one value)."""
-    return df.select(F.max(col).alias("m")).first()["m"]
+    """The maximum of ``col`` in UTC, fetched to the driver (one value)."""
+    last = df.select(F.max(col).cast("timestamp").cast("string").alias("m")).first()["m"]
+    return None if last is None else dt.datetime.fromisoformat(last)
 
 
 def time_bounds(series: DataFrame, archive: str, col: str = "time") -> DataFrame:
@@ -63,7 +65,7 @@ def pending_days(spark: SparkSession, last, now: dt.datetime, lag_days: int = 5)
         raise ValidationError(f"no whole day to fetch between {start} and {limit}")
     return (
         spark.range(1)
-        .select(F.explode(F.sequence(F.lit(start).cast("timestamp"), F.lit(limit).cast("timestamp"),
+        .select(F.explode(F.sequence(instant(start), instant(limit),
                                      F.expr("INTERVAL 1 DAY"))).alias("instant"))
         .select(F.to_date("instant").alias("day"))
     )
@@ -166,7 +168,7 @@ def trim_partial_days(runoff: DataFrame) -> DataFrame:
     """
     ends = runoff.groupBy("batch").agg(F.max("valid_time").alias("_m"))
     keep = (F.hour("_m") == 23) | (F.col("valid_time") < F.date_trunc("day", F.col("_m")))
-    return runoff.join(F.broadcast(ends), "batch").filter(keep).drop("_m").select(*runoff.columns)
+    return runoff.join(ends, "batch").filter(keep).drop("_m").select(*runoff.columns)
 
 
 def require_rows(df: DataFrame, message: str) -> None:

@@ -98,7 +98,7 @@ def rebuild_monthly_layouts(spark: SparkSession, root: str, target: str | None =
     """Rewrite the monthly archive (NaN as NULL) in both layouts below ``target`` (default: a new
     folder in the checkpoint area) and return the rows read back from the by-reach layout.
 
-    Each layout replaces only the months (by-month) or years (by-reach) it is given.
+    Each layout replaces only the months it is given.
     """
     prepare(spark)
     wh = target or scratch_path(spark, "monthly-layouts")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverflow.errors import ValidationError
+from riverflow.functions.times import instant
 from riverflow.operators import checks, planning
 from riverflow.plans.check_jobs import archive_end
 from riverflow.session import prepare
@@ -32,7 +33,7 @@ def scan_runoff(spark: SparkSession, root: str) -> DataFrame:
 def state_snapshot(spark: SparkSession, root: str, time: dt.datetime | None = None) -> DataFrame:
     """The routing state at exactly ``time`` (default: the hourly archive's end)."""
     prepare(spark)
-    t = F.lit(time).cast("timestamp") if time is not None else archive_end(spark, root)
+    t = instant(time) if time is not None else archive_end(spark, root)
     return tables.state_at(tables.scan_states(spark, root), t).select("vpu", "river_id", "q")
 
 
@@ -115,7 +116,7 @@ def pending_vpus(spark: SparkSession, root: str, time: dt.datetime = dt.datetime
     """Regions with no state snapshot at ``time``, which still need routing."""
     prepare(spark)
     return planning.pending_vpus(tables.scan_network(spark, root), tables.read_raw(spark, root, "final_states"),
-                                 F.lit(time).cast("timestamp"))
+                                 instant(time))
 
 
 def river_axis(spark: SparkSession, root: str) -> DataFrame:

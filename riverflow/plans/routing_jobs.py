@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverflow.errors import ValidationError
+from riverflow.functions.times import instant
 from riverflow.operators import checks, network, planning, routing
 from riverflow import schemas
 from riverflow.session import materialize, prepare, scratch_path
@@ -219,7 +220,7 @@ def forecast_inits(net: DataFrame, states: DataFrame, time) -> DataFrame:
 
     The label always ends in hour 00, though the state is from the last hour of that day.
     """
-    t = time if isinstance(time, F.Column) else F.lit(time).cast("timestamp")
+    t = time if isinstance(time, F.Column) else instant(time)
     state = states.filter(F.col("state_time") == t).select("river_id", "q")
     qout = F.when(F.col("q") < 0, F.lit(0.0)).otherwise(F.col("q"))
     return net.select("river_id", "vpu").join(state, "river_id", "left").select(
@@ -243,7 +244,7 @@ def export_forecast_inits(spark: SparkSession, root: str, time: dt.datetime | No
     prepare(spark)
     path = target or scratch_path(spark, "forecast-inits")
     states = tables.scan_states(spark, root)
-    t = F.lit(time).cast("timestamp") if time is not None else planning.latest(states, "state_time")
+    t = instant(time) if time is not None else planning.latest(states, "state_time")
     write_forecast_inits(forecast_inits(tables.scan_network(spark, root), states, t), path)
     return spark.read.parquet(path).select("init_label", "vpu", "rivid", "time", "qout", "lat", "lon")
 

@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "riverflow", master: str | None = None, shuffle_partitions: int = 8,
+def build_session(app_name: str = "riverflow", master: str | None = None, shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None) -> SparkSession:
-    """A session configured for the library: UTC, adaptive execution, Arrow transfer, no UI."""
+    """A session configured for the library: UTC, adaptive execution, Arrow transfer, no UI.
+
+    Without ``shuffle_partitions`` the session keeps the number that Spark is configured with.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = (
         builder
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -35,6 +37,8 @@ def build_session(app_name: str = "riverflow", master: str | None = None, shuffl
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     spark = builder.getOrCreate()

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from riverflow.session import materialize
 
+#: Reach ids in one block of the by-reach layout.
+REACH_BLOCK = 1_000_000
+
 PROGRESS = T.StructType([
     T.StructField("done", T.BooleanType()),
     T.StructField("sink", T.StringType()),
@@ -29,8 +32,7 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_c
     if sort_cols:
         # Range partitioning on (partition, sort) keys spreads one large partition value over many
         # tasks, each writing a contiguous sorted slice, instead of one task per value.
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *partition_cols, *sort_cols).sortWithinPartitions(*partition_cols, *sort_cols)
+        out = out.repartitionByRange(*partition_cols, *sort_cols).sortWithinPartitions(*partition_cols, *sort_cols)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -91,25 +93,24 @@ def month_label(col: str = "time") -> F.Column:
 def write_series_layout(monthly: DataFrame, path: str, scratch: str) -> None:
     """Monthly archive laid out for reading one reach's long history.
 
-    Partitioned by year; within a year the rows are range-partitioned and sorted by reach and
-    month, so a reach's months are contiguous and Parquet row-group statistics on ``river_id``
-    prune reads of a few reaches. Adding months rewrites only their years: the rows already stored
-    for those years (less the months being written) are merged with the new ones, written to
-    ``scratch`` first (a folder cannot be overwritten while it is read), then replace the years.
+    Partitioned by blocks of REACH_BLOCK reach ids, and sorted by reach and month, so a reach's whole
+    history is contiguous in one block and Parquet row-group statistics prune the rest of it. New months
+    touch every block that has reaches in them: stored rows (less the months being written) are merged with
+    the new ones, written to ``scratch`` first (a folder cannot be overwritten while it is read), then
+    replace the blocks.
     """
     spark = monthly.sparkSession
-    new = monthly.select("river_id", "month", "q").withColumn("year", F.year("month"))
-    years = new.select("year").distinct()
+    new = monthly.select("river_id", "month", "q").withColumn("block", F.floor(F.col("river_id") / REACH_BLOCK).cast("int"))
     merged = new
     if exists(spark, path):
         stored = (
-            spark.read.parquet(path).select("river_id", "month", "q", "year")
-            .join(years, "year", "left_semi")
-            .join(new.select("month").distinct(), "month", "left_anti")
+            spark.read.parquet(path).select("river_id", "month", "q", "block")
+            .join(new.select("block").distinct(), "block", "left_semi")
+            .join(new.select("block", "month").distinct(), ["block", "month"], "left_anti")
         )
         merged = new.unionByName(stored.select(*new.columns))
     merged.write.mode("errorifexists").parquet(scratch)
-    write_partitions(spark.read.parquet(scratch), path, ["year"], ["river_id", "month"])
+    write_partitions(spark.read.parquet(scratch), path, ["block"], ["river_id", "month"])
 
 
 def write_snapshot_layout(monthly: DataFrame, path: str) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverflow import schemas
+from riverflow.functions.times import instant
 
 
 def table_path(root: str, name: str) -> str:
@@ -68,9 +69,9 @@ def scan_states(spark: SparkSession, root: str) -> DataFrame:
 def state_at(states: DataFrame, time) -> DataFrame:
     """The snapshot whose ``state_time`` equals ``time`` exactly; no nearest-time fallback.
 
-    ``time`` is a timestamp literal or a Column (for instance a scalar subquery result).
+    ``time`` is a datetime in UTC or a Column (for instance a scalar subquery result).
     """
-    t = time if isinstance(time, Column) else F.lit(time).cast("timestamp")
+    t = time if isinstance(time, Column) else instant(time)
     return states.filter(F.col("state_time") == t)
 
 

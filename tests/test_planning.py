@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from riverflow.errors import ValidationError
 from riverflow.operators import planning, rollups
+from riverflow.plans import planning_jobs
+from riverflow.sources import tables
 
 END = dt.datetime(2024, 1, 28, 23)
 
@@ -79,3 +82,17 @@ def test_river_axis_is_dense_and_ordered(spark):
                  planning.river_axis(net.withColumns({"ds_river_id": F.lit(None).cast("long")})).join(net, ["river_id", "vpu"]).collect())
     assert [o[0] for o in out] == list(range(40))
     assert [(o[1], o[2]) for o in out] == sorted((o[1], o[2]) for o in out)
+
+
+def test_times_do_not_depend_on_the_machines_zone(spark, sf0001, monkeypatch):
+    last = dt.datetime(2026, 1, 31, 23)
+    expected = planning_jobs.state_snapshot(spark, sf0001).count()
+    assert expected
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert planning_jobs.state_snapshot(spark, sf0001, last).count() == expected
+        assert planning.latest_value(tables.scan_discharge(spark, sf0001)) == last
+    finally:
+        monkeypatch.undo()
+        time.tzset()

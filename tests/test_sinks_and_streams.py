@@ -20,6 +20,8 @@ def test_monthly_layouts_round_trip(spark, sf0001, tmp_dir):
     archive_jobs.rebuild_monthly_layouts(spark, sf0001, tmp_dir)
     for layout in ("by_reach", "by_month"):
         assert archive_jobs.read_layout(spark, tmp_dir, layout).count() == len(source)
+    blocks = spark.read.parquet(os.path.join(tmp_dir, "monthly_by_reach")).groupBy("river_id").agg(F.count_distinct("block").alias("n"))
+    assert blocks.where("n > 1").isEmpty()
 
 
 def test_monthly_update_writes_each_layout_once(spark, sf0001, tmp_dir):
