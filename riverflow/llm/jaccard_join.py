@@ -28,7 +28,7 @@ SKETCH_DIFFERS, SKETCH_FROM = 52, 200
 _ROOTS = mix(np.arange(1, RUNS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _ODD = np.uint64(1)
 _PROFILE = ("doc_id long, size int, digest long, sketch array<long>, "
-            "nodes array<struct<level:int,parent:long,node:long>>")
+            "nodes array<struct<level:int,parent:long,children:array<long>>>")
 
 
 def shingle_sets(text: pa.Array, width: int = SHINGLE) -> list[np.ndarray]:
@@ -52,17 +52,18 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
-def paths(shingles: np.ndarray, threshold: float = THRESHOLD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Level, parent and node of all places of a set in the trees."""
+def paths(shingles: np.ndarray, threshold: float = THRESHOLD) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where a set stands in the trees: level, parent and number of children of each split, and all children."""
     limit = np.uint64(min(2 ** 64 - 1, int(2 ** 64 / (threshold * len(shingles)))))
     parents, levels = _ROOTS, []
     for level in range(1, LEVELS + 1):
         at, chosen = np.nonzero(parents[:, None] * shingles[None, :] <= limit)
         nodes = mix(parents[at] ^ (shingles[chosen] * np.uint64(0xA0761D6478BD642F))) | _ODD
-        levels.append((np.full(len(at), level, np.int32), parents[at], nodes))
+        split_at, children = np.unique(at, return_counts=True)
+        levels.append((np.full(len(split_at), level, np.int32), parents[split_at], children, nodes))
         parents = np.unique(nodes)
-    level, parent, node = map(np.concatenate, zip(*levels))
-    return level, parent.view(np.int64), node.view(np.int64)
+    level, parent, children, node = map(np.concatenate, zip(*levels))
+    return level, parent.view(np.int64), children, node.view(np.int64)
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
@@ -75,8 +76,9 @@ def _profiles(docs: DataFrame) -> DataFrame:
                     continue
                 trees = [paths(sets[i]) for i in some]
                 ends = np.cumsum([0, *(len(t[0]) for t in trees)]).astype(np.int32)
-                nodes = pa.StructArray.from_arrays(
-                    [pa.array(np.concatenate(column)) for column in zip(*trees)], ["level", "parent", "node"])
+                level, parent, children, node = map(np.concatenate, zip(*trees))
+                children = pa.ListArray.from_arrays(np.cumsum([0, *children]).astype(np.int32), pa.array(node))
+                nodes = pa.StructArray.from_arrays([pa.array(level), pa.array(parent), children], ["level", "parent", "children"])
                 sketches = np.concatenate([sketch(sets[i]) for i in some])
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(pa.array(some)), pa.array([len(sets[i]) for i in some], pa.int32()),
@@ -119,13 +121,13 @@ def _closest_pairs(members: DataFrame, threshold: float) -> DataFrame:
 def candidate_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Distinct pairs (a < b) of ids that share a bucket and may be similar. ``sets``: columns of _PROFILE."""
     member = F.struct("doc_id", "size", "sketch").alias("m")
-    places = sets.select(member, F.explode("nodes").alias("at")).select("m", "at.*")
+    splits = sets.select(member, F.explode("nodes").alias("at")).select("m", "at.*")
     pairs, large = None, None
     for level in range(1, LEVELS + 1):
-        here = places.where(F.col("level") == level)
+        here = splits.where(F.col("level") == level)
         if large is not None:  # written, as the counts, the small buckets and the last level all read it
             here = materialize(here.join(large.select(F.col("node").alias("parent")), "parent", "left_semi"), "split-buckets")
-        here = here.select("node", "m")
+        here = here.select(F.explode("children").alias("node"), "m")
         buckets = materialize(here.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "buckets")
         large = buckets.where(F.col("members") > BUCKET)
         few = materialize(here.join(buckets.where(F.col("members") <= BUCKET).select("node"), "node"), "small-buckets")
