@@ -3,8 +3,9 @@
 The join follows chosen paths. At each node of a tree a set moves to the children named by a few of its
 shingles, sampled so that sets as similar as the threshold expect to share a child. Small buckets are
 compared by brute force. Larger ones are split by their next shared shingles. What is still large on the last
-level is mostly one group of near copies: there each member is compared with the closest of many fixed members. The whole tree is repeated RUNS times with new samples, which
-leaves a similar pair unseen about once in 20,000.
+level is mostly one group of near copies: there each member is compared with the closest of many fixed members,
+among them the most central ones of each group, which even outlying copies resemble. The whole tree is repeated
+RUNS times with new samples, which leaves a similar pair unseen about once in 20,000.
 
 Documents with equal sets are joined as one, and every reported link is verified on the whole texts.
 """
@@ -22,7 +23,7 @@ from riverflow.llm.words import Spans, mix, slices, split
 from riverflow.session import materialize, prepare
 
 SHINGLE, THRESHOLD = 5, 0.8
-RUNS, LEVELS, BUCKET, PIVOTS, CLOSEST = 10, 3, 32, 64, 3
+RUNS, LEVELS, BUCKET, PIVOTS, CLOSEST = 10, 3, 32, 64, 2
 #: Sketches of two similar sets differ in more bits about once in 100,000 pairs; small sets are not judged by them.
 SKETCH_DIFFERS, SKETCH_FROM = 52, 200
 _ROOTS = mix(np.arange(1, RUNS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -91,31 +92,71 @@ def _profiles(docs: DataFrame) -> DataFrame:
 
 
 def _differing(a: Column, b: Column) -> Column:
-    """In how many bits the sketches of two members differ."""
-    return sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(4)), F.lit(0))
+    """In how many bits two sketches differ."""
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(4)), F.lit(0))
 
 
 def _alike(a: Column, b: Column, threshold: float) -> Column:
     """Whether sizes and sketches leave room for the similarity."""
     smaller, larger = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
-    return (smaller >= threshold * larger) & ((smaller < SKETCH_FROM) | (_differing(a, b) <= SKETCH_DIFFERS))
+    return (smaller >= threshold * larger) & ((smaller < SKETCH_FROM) | (_differing(a["sketch"], b["sketch"]) <= SKETCH_DIFFERS))
+
+
+def group_centres(sketches: np.ndarray) -> np.ndarray:
+    """The sketch that most members agree on, for each group of alike sketches, largest group first.
+
+    ``sketches`` has four 64-bit integers a row. A sketch without any other like it is no group.
+    """
+    bits = np.unpackbits(np.ascontiguousarray(sketches).view(np.uint8), axis=1)
+    alike = (bits[:, None, :] != bits[None, :, :]).sum(2) <= SKETCH_DIFFERS
+    left, centres = np.ones(len(bits), bool), []
+    while (near := (alike & left).sum(1) * left).max(initial=0) > 1:
+        group = alike[near.argmax()] & left
+        centres.append(np.packbits(bits[group].mean(0) > 0.5).view(np.int64))
+        left &= ~group
+    return np.array(centres, np.int64).reshape(-1, 4)
+
+
+def _centres(buckets: DataFrame) -> DataFrame:
+    """(node, centres) of the groups among the spread members of each bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [group_centres(np.array(s, np.int64).reshape(-1, 4)).tolist() for s in batch["sketches"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.list_(pa.list_(pa.int64())))], ["node", "centres"])
+
+    return buckets.select("node", F.col("spread.sketch").alias("sketches")).mapInArrow(run, "node long, centres array<array<long>>")
 
 
 def _closest_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of each member (node, m) of large buckets with the CLOSEST of its bucket's PIVOTS fixed members.
+    """Pairs of each member (node, m) of large buckets with fixed members of its bucket.
 
-    A fixed member is the least of its slot by a hash of the id, so buckets that hold the same group mostly
-    share them. A bucket's list is bounded, and no bucket is gathered in one task.
+    These are the CLOSEST of PIVOTS spread members, each the least of its slot by a hash of the id, so buckets that
+    hold the same group mostly share them, and the CLOSEST of the central members. Central are, for each group that
+    the spread members show, the member nearest to its centre and the nearest of the other half of the ids. Both
+    lists are bounded, and no bucket is gathered in one task.
     """
-    slot = F.pmod(F.xxhash64("m.doc_id"), F.lit(PIVOTS))
-    fixed = materialize(
-        members.groupBy("node", slot.alias("slot")).agg(F.min(F.struct(F.xxhash64("m.doc_id", F.lit(1)).alias("order"), "m")).alias("first"))
-        .groupBy("node").agg(F.collect_list("first.m").alias("fixed")), "fixed-members")
-    m = F.col("m")
-    near = F.filter("fixed", lambda p: (p["doc_id"] != m["doc_id"]) & _alike(m, p, threshold))
-    ranked = F.array_sort(F.transform(near, lambda p: F.struct(_differing(m, p).alias("differing"), p["doc_id"].alias("doc_id"))))
-    return members.join(fixed, "node").select("m.doc_id", F.explode(F.slice(ranked, 1, CLOSEST)).alias("p")).select(
-        F.least("doc_id", "p.doc_id").alias("a"), F.greatest("doc_id", "p.doc_id").alias("b"))
+    m, order = F.col("m"), F.xxhash64("m.doc_id", F.lit(1))
+    spread = materialize(
+        members.groupBy("node", F.pmod(F.xxhash64("m.doc_id"), F.lit(PIVOTS)).alias("slot"))
+        .agg(F.min(F.struct(order.alias("order"), "m")).alias("first"))
+        .groupBy("node").agg(F.collect_list("first.m").alias("spread")), "spread-members")
+    distances = F.transform("centres", lambda c, i: F.struct(_differing(m["sketch"], c).alias("differing"), i.alias("group")))
+    central = members.join(_centres(spread).where(F.size("centres") > 0), "node").select(
+        "node", "m", F.array_min(distances).alias("near")).groupBy(
+        "node", "near.group", F.pmod(F.xxhash64("m.doc_id"), F.lit(2)).alias("half")).agg(
+        F.min(F.struct("near.differing", order.alias("order"), "m")).alias("first")).groupBy("node").agg(
+        F.collect_list("first.m").alias("central"))
+    fixed = materialize(spread.join(central, "node", "left"), "fixed-members")
+
+    def closest(column: str) -> Column:
+        near = F.filter(column, lambda p: (p["doc_id"] != m["doc_id"]) & _alike(m, p, threshold))
+        ranked = F.array_sort(F.transform(
+            near, lambda p: F.struct(_differing(m["sketch"], p["sketch"]).alias("differing"), p["doc_id"].alias("doc_id"))))
+        return F.coalesce(F.slice(ranked, 1, CLOSEST)["doc_id"], F.array().cast("array<long>"))
+
+    return members.join(fixed, "node").select(
+        "m.doc_id", F.explode(F.array_union(closest("spread"), closest("central"))).alias("other")).select(
+        F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
 
 
 def candidate_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
