@@ -24,6 +24,8 @@ from riverflow.session import materialize, prepare
 
 SHINGLE, THRESHOLD = 5, 0.8
 RUNS, LEVELS, BUCKET, PIVOTS, CLOSEST = 10, 3, 32, 64, 2
+#: Over how many keys the members of one large bucket are dealt when they meet its lists.
+SHARES = 32
 #: Sketches of two similar sets differ in more bits about once in 100,000 pairs; small sets are not judged by them.
 SKETCH_DIFFERS, SKETCH_FROM = 52, 200
 _ROOTS = mix(np.arange(1, RUNS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -127,6 +129,13 @@ def _centres(buckets: DataFrame) -> DataFrame:
     return buckets.select("node", F.col("spread.sketch").alias("sketches")).mapInArrow(run, "node long, centres array<array<long>>")
 
 
+def _with_lists(members: DataFrame, lists: DataFrame) -> DataFrame:
+    """``members`` joined with the row of their bucket; each bucket is dealt over SHARES keys."""
+    share = F.pmod(F.xxhash64("m.doc_id", F.lit(2)), F.lit(SHARES)).cast("int")
+    copies = lists.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return members.withColumn("share", share).join(copies, ["node", "share"])
+
+
 def _closest_pairs(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs of each member (node, m) of large buckets with fixed members of its bucket.
 
@@ -141,7 +150,7 @@ def _closest_pairs(members: DataFrame, threshold: float) -> DataFrame:
         .agg(F.min(F.struct(order.alias("order"), "m")).alias("first"))
         .groupBy("node").agg(F.collect_list("first.m").alias("spread")), "spread-members")
     distances = F.transform("centres", lambda c, i: F.struct(_differing(m["sketch"], c).alias("differing"), i.alias("group")))
-    central = members.join(_centres(spread).where(F.size("centres") > 0), "node").select(
+    central = _with_lists(members, _centres(spread).where(F.size("centres") > 0)).select(
         "node", "m", F.array_min(distances).alias("near")).groupBy(
         "node", "near.group", F.pmod(F.xxhash64("m.doc_id"), F.lit(2)).alias("half")).agg(
         F.min(F.struct("near.differing", order.alias("order"), "m")).alias("first")).groupBy("node").agg(
@@ -154,7 +163,7 @@ def _closest_pairs(members: DataFrame, threshold: float) -> DataFrame:
             near, lambda p: F.struct(_differing(m["sketch"], p["sketch"]).alias("differing"), p["doc_id"].alias("doc_id"))))
         return F.coalesce(F.slice(ranked, 1, CLOSEST)["doc_id"], F.array().cast("array<long>"))
 
-    return members.join(fixed, "node").select(
+    return _with_lists(members, fixed).select(
         "m.doc_id", F.explode(F.array_union(closest("spread"), closest("central"))).alias("other")).select(
         F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
 
