@@ -3,9 +3,12 @@
 The join follows chosen paths. At each node of a tree a set moves to the children named by a few of its
 shingles, sampled so that sets as similar as the threshold expect to share a child. Small buckets are
 compared by brute force. Larger ones are split by their next shared shingles. What is still large on the last
-level is mostly one group of near copies: there each member is compared with the closest of many fixed members,
-among them the most central ones of each group, which even outlying copies resemble. The whole tree is repeated
-RUNS times with new samples, which leaves a similar pair unseen about once in 20,000.
+level is mostly one group of near copies. Their members are dealt into blocks, and blocks that meet in a bucket are
+compared member by member inside one task, which gives the number of links of each member and few enough of the
+links themselves to hold the classes together.
+
+The whole tree is repeated RUNS times with new samples. Where the first level gives small buckets, that leaves a
+similar pair unseen about once in 20,000.
 
 Documents with equal sets are joined as one, and every reported link is verified on the whole texts.
 """
@@ -23,9 +26,11 @@ from riverflow.llm.words import Spans, mix, slices, split
 from riverflow.session import materialize, prepare
 
 SHINGLE, THRESHOLD = 5, 0.8
-RUNS, LEVELS, BUCKET, PIVOTS, CLOSEST = 10, 3, 32, 64, 2
-#: Over how many keys the members of one large bucket are dealt when they meet its lists.
-SHARES = 32
+RUNS, BUCKET = 10, 32
+#: How many children two sets at the threshold share at a node of each level, on average.
+SHARED = (1.0, 1.0, 1.0)
+#: Members and shingles that a block holds on average at most.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 19
 #: Sketches of two similar sets differ in more bits about once in 100,000 pairs; small sets are not judged by them.
 SKETCH_DIFFERS, SKETCH_FROM = 52, 200
 _ROOTS = mix(np.arange(1, RUNS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -57,9 +62,9 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 def paths(shingles: np.ndarray, threshold: float = THRESHOLD) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Where a set stands in the trees: level, parent and number of children of each split, and all children."""
-    limit = np.uint64(min(2 ** 64 - 1, int(2 ** 64 / (threshold * len(shingles)))))
     parents, levels = _ROOTS, []
-    for level in range(1, LEVELS + 1):
+    for level, shared in enumerate(SHARED, 1):
+        limit = np.uint64(min(2 ** 64 - 1, int(shared * 2 ** 64 / (threshold * len(shingles)))))
         at, chosen = np.nonzero(parents[:, None] * shingles[None, :] <= limit)
         nodes = mix(parents[at] ^ (shingles[chosen] * np.uint64(0xA0761D6478BD642F))) | _ODD
         split_at, children = np.unique(at, return_counts=True)
@@ -104,76 +109,117 @@ def _alike(a: Column, b: Column, threshold: float) -> Column:
     return (smaller >= threshold * larger) & ((smaller < SKETCH_FROM) | (_differing(a["sketch"], b["sketch"]) <= SKETCH_DIFFERS))
 
 
-def group_centres(sketches: np.ndarray) -> np.ndarray:
-    """The sketch that most members agree on, for each group of alike sketches, largest group first.
+def member_blocks(members: DataFrame) -> DataFrame:
+    """(doc_id, block): each member of large buckets in one block, next to others of its largest bucket.
 
-    ``sketches`` has four 64-bit integers a row. A sketch without any other like it is no group.
+    ``members``: node, members (their number in the node), doc_id and size.
     """
-    bits = np.unpackbits(np.ascontiguousarray(sketches).view(np.uint8), axis=1)
-    alike = (bits[:, None, :] != bits[None, :, :]).sum(2) <= SKETCH_DIFFERS
-    left, centres = np.ones(len(bits), bool), []
-    while (near := (alike & left).sum(1) * left).max(initial=0) > 1:
-        group = alike[near.argmax()] & left
-        centres.append(np.packbits(bits[group].mean(0) > 0.5).view(np.int64))
-        left &= ~group
-    return np.array(centres, np.int64).reshape(-1, 4)
-
-
-def _centres(buckets: DataFrame) -> DataFrame:
-    """(node, centres) of the groups among the spread members of each bucket."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    homes = materialize(members.groupBy("doc_id").agg(
+        F.max(F.struct("members", "node"))["node"].alias("home"), F.first("size").alias("size")), "home-buckets")
+    parts = homes.groupBy("home").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)).alias("parts"))
+    return materialize(homes.join(parts, "home").select(
+        "doc_id", F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")), "member-blocks")
+
+
+def meeting_blocks(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Distinct (block, other), block <= other, that have members in a common bucket."""
+    at = materialize(members.join(blocks, "doc_id").select("node", "block").distinct(), "blocks-of-buckets")
+    return materialize(at.join(at.withColumnRenamed("block", "other"), "node").where("block <= other").select(
+        "block", "other").distinct(), "meeting-blocks")
+
+
+def common_shingles(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``a`` has in common with each set of ``b``."""
+    shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Place in ``shared`` and number of the set, by place."""
+        row, value = np.repeat(np.arange(len(sets)), list(map(len, sets))), np.concatenate(sets)
+        held = np.isin(value, shared, assume_unique=False)
+        place, row = np.searchsorted(shared, value[held]), row[held]
+        order = np.argsort(place, kind="stable")
+        return place[order], row[order]
+
+    sides, common = [(places(s), len(s)) for s in (a, b)], np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, len(shared), 4096):
+        tables = []
+        for (place, row), n in sides:
+            first, last = np.searchsorted(place, [start, start + 4096])
+            table = np.zeros((n, 4096), np.float32)
+            table[row[first:last], place[first:last] - start] = 1
+            tables.append(table)
+        common += tables[0] @ tables[1].T
+    return common.astype(np.int64)
+
+
+def spanning_links(alike: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric table the row that it is reached from, or -1 for the first of each class."""
+    reached_from, left = np.full(len(alike), -1), np.ones(len(alike), bool)
+    for first in range(len(alike)):
+        if not left[first]:
+            continue
+        left[first] = False
+        ahead = [first]
+        while ahead:
+            at = ahead.pop()
+            new = np.flatnonzero(alike[at] & left)
+            left[new], reached_from[new] = False, at
+            ahead.extend(new.tolist())
+    return reached_from
+
+
+def block_links(docs: DataFrame, blocks: DataFrame, meetings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """(doc_id, linked, other) of members with links, for each two blocks that meet.
+
+    ``linked`` is the number of documents at the threshold or above, counted with their copies. The links to
+    ``other``, which is null for one member of each class, connect what all links connect. ``docs``: doc_id, text
+    and copies.
+    """
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [group_centres(np.array(s, np.int64).reshape(-1, 4)).tolist() for s in batch["sketches"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.list_(pa.list_(pa.int64())))], ["node", "centres"])
-
-    return buckets.select("node", F.col("spread.sketch").alias("sketches")).mapInArrow(run, "node long, centres array<array<long>>")
-
-
-def _with_lists(members: DataFrame, lists: DataFrame) -> DataFrame:
-    """``members`` joined with the row of their bucket; each bucket is dealt over SHARES keys."""
-    share = F.pmod(F.xxhash64("m.doc_id", F.lit(2)), F.lit(SHARES)).cast("int")
-    copies = lists.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    return members.withColumn("share", share).join(copies, ["node", "share"])
-
-
-def _closest_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of each member (node, m) of large buckets with fixed members of its bucket.
-
-    These are the CLOSEST of PIVOTS spread members, each the least of its slot by a hash of the id, so buckets that
-    hold the same group mostly share them, and the CLOSEST of the central members. Central are, for each group that
-    the spread members show, the member nearest to its centre and the nearest of the other half of the ids. Both
-    lists are bounded, and no bucket is gathered in one task.
+            for part in slices(batch):
+                sets = shingle_sets(part["text"])
+                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                flat = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part["at"], part["doc_id"], part["copies"], pa.ListArray.from_arrays(ends, pa.array(flat))],
+                    ["at", "doc_id", "copies", "shingles"])
+
+    def compare(group: pa.Table) -> pa.Table:
+        lists = pa.concat_arrays(group["members"].chunks)
+        inside = lists.flatten()
+        ids, copies, shingles = (inside.field(c) for c in ("doc_id", "copies", "shingles"))
+        ids, copies = ids.to_numpy(), copies.to_numpy()
+        sets = [shingles[i].values.to_numpy().view(np.uint64) for i in range(len(ids))]
+        sizes, first = np.array(list(map(len, sets)), np.int64), len(lists[0])
+        rows, columns = slice(0, first), slice(first if len(lists) > 1 else 0, len(ids))
+        common = common_shingles(sets[rows], sets[columns])
+        alike = np.zeros((len(ids), len(ids)), bool)
+        alike[rows, columns] = common >= threshold * (sizes[rows][:, None] + sizes[columns][None, :] - common)
+        alike |= alike.T
+        np.fill_diagonal(alike, False)
+        linked, reached_from = alike @ copies, spanning_links(alike)
+        some = np.flatnonzero(linked)
+        return pa.table({"doc_id": ids[some], "linked": linked[some],
+                         "other": pa.array(ids[reached_from[some]], mask=reached_from[some] < 0)})
+
+    texts = docs.join(blocks.withColumnRenamed("block", "at"), "doc_id").select("at", "doc_id", "copies", "text")
+    sets = materialize(texts.mapInArrow(shingle, "at long, doc_id long, copies long, shingles array<long>"), "block-sets")
+    packed = materialize(sets.groupBy("at").agg(F.collect_list(F.struct("doc_id", "copies", "shingles")).alias("members")), "blocks")
+    places = meetings.withColumn("at", F.explode(F.array_distinct(F.array("block", "other"))))
+    return packed.join(places, "at").groupBy("block", "other").applyInArrow(compare, "doc_id long, linked long, other long")
+
+
+def candidate_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b), a < b, of ids that share a small bucket and may be similar, and the members of large buckets.
+
+    ``sets``: columns of _PROFILE. The members are those of the last level, with the columns for member_blocks.
     """
-    m, order = F.col("m"), F.xxhash64("m.doc_id", F.lit(1))
-    spread = materialize(
-        members.groupBy("node", F.pmod(F.xxhash64("m.doc_id"), F.lit(PIVOTS)).alias("slot"))
-        .agg(F.min(F.struct(order.alias("order"), "m")).alias("first"))
-        .groupBy("node").agg(F.collect_list("first.m").alias("spread")), "spread-members")
-    distances = F.transform("centres", lambda c, i: F.struct(_differing(m["sketch"], c).alias("differing"), i.alias("group")))
-    central = _with_lists(members, _centres(spread).where(F.size("centres") > 0)).select(
-        "node", "m", F.array_min(distances).alias("near")).groupBy(
-        "node", "near.group", F.pmod(F.xxhash64("m.doc_id"), F.lit(2)).alias("half")).agg(
-        F.min(F.struct("near.differing", order.alias("order"), "m")).alias("first")).groupBy("node").agg(
-        F.collect_list("first.m").alias("central"))
-    fixed = materialize(spread.join(central, "node", "left"), "fixed-members")
-
-    def closest(column: str) -> Column:
-        near = F.filter(column, lambda p: (p["doc_id"] != m["doc_id"]) & _alike(m, p, threshold))
-        ranked = F.array_sort(F.transform(
-            near, lambda p: F.struct(_differing(m["sketch"], p["sketch"]).alias("differing"), p["doc_id"].alias("doc_id"))))
-        return F.coalesce(F.slice(ranked, 1, CLOSEST)["doc_id"], F.array().cast("array<long>"))
-
-    return _with_lists(members, fixed).select(
-        "m.doc_id", F.explode(F.array_union(closest("spread"), closest("central"))).alias("other")).select(
-        F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-
-
-def candidate_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Distinct pairs (a < b) of ids that share a bucket and may be similar. ``sets``: columns of _PROFILE."""
     member = F.struct("doc_id", "size", "sketch").alias("m")
     splits = sets.select(member, F.explode("nodes").alias("at")).select("m", "at.*")
     pairs, large = None, None
-    for level in range(1, LEVELS + 1):
+    for level in range(1, len(SHARED) + 1):
         here = splits.where(F.col("level") == level)
         if large is not None:  # written, as the counts, the small buckets and the last level all read it
             here = materialize(here.join(large.select(F.col("node").alias("parent")), "parent", "left_semi"), "split-buckets")
@@ -185,8 +231,16 @@ def candidate_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             F.col("x.doc_id") < F.col("y.doc_id")).where(_alike(F.col("x"), F.col("y"), threshold)).select(
             F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         pairs = found if pairs is None else pairs.unionByName(found)
-    members = materialize(here.join(large.select("node"), "node", "left_semi"), "large-buckets")
-    return pairs.unionByName(_closest_pairs(members, threshold)).distinct()
+    members = here.join(large, "node").select("node", "members", "m.doc_id", "m.size")
+    return pairs.distinct(), materialize(members, "large-buckets")
+
+
+def apart(pairs: DataFrame, blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The pairs (a, b) that no two meeting blocks hold."""
+    placed = pairs.join(blocks.select(F.col("doc_id").alias("a"), F.col("block").alias("p")), "a", "left").join(
+        blocks.select(F.col("doc_id").alias("b"), F.col("block").alias("q")), "b", "left")
+    return placed.join(meetings, (F.least("p", "q") == F.col("block")) & (F.greatest("p", "q") == F.col("other"))
+                       & F.col("p").isNotNull() & F.col("q").isNotNull(), "left_anti").select("a", "b")
 
 
 def verified_links(docs: DataFrame, pairs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -230,9 +284,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """doc_id, class_id and n_links of every row of ``docs`` (doc_id, text).
 
     Documents joined by links, directly or over others, have one class_id, the smallest doc_id of them.
-    ``n_links`` counts the other documents that the join found at the threshold or above; in buckets that
-    stay large on the last level it counts those that held the class together. Texts of under five words
-    are one shingle; null and empty texts have none, and are a class of their own. Rows without an id have a
+    ``n_links`` counts the other documents at the threshold or above. Texts of under five words are one shingle; null and empty texts have none, and are a class of their own. Rows without an id have a
     null class. Rows that repeat an id count as copies. Other columns are not read.
     """
     plain = docs.where("doc_id is not null").select(
@@ -241,14 +293,18 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     holders = materialize(
         profiles.groupBy("size", "digest").agg(F.min("doc_id").alias("holder"), F.count(F.lit(1)).alias("copies")), "set-holders")
     sets = profiles.join(holders.select(F.col("holder").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    pairs, members = candidate_pairs(sets, threshold)
+    blocks = member_blocks(members)
+    meetings = meeting_blocks(members, blocks)
+    texts, counts = plain.dropDuplicates(["doc_id"]), holders.select("holder", "copies")
     links = materialize(
-        verified_links(plain.dropDuplicates(["doc_id"]), materialize(candidate_pairs(sets, threshold), "candidate-pairs"), threshold),
-        "near-links")
-    classes = connected_classes(links)
-    counts = holders.select("holder", "copies")
+        verified_links(texts, materialize(apart(pairs, blocks, meetings), "candidate-pairs"), threshold), "near-links")
+    within = materialize(
+        block_links(texts.join(counts.withColumnRenamed("holder", "doc_id"), "doc_id"), blocks, meetings, threshold), "block-links")
+    classes = connected_classes(links.union(within.where("other is not null").select("doc_id", "other")))
     ends = links.select(F.col("a").alias("holder"), F.col("b").alias("other")).union(links.select("b", "a"))
-    linked = ends.join(counts.select(F.col("holder").alias("other"), "copies"), "other").groupBy("holder").agg(
-        F.sum("copies").alias("linked"))
+    linked = ends.join(counts.select(F.col("holder").alias("other"), "copies"), "other").select("holder", "copies").union(
+        within.select("doc_id", "linked")).groupBy("holder").agg(F.sum("copies").alias("linked"))
     groups = materialize(
         holders.join(classes.withColumnRenamed("doc_id", "holder"), "holder", "left").join(linked, "holder", "left").select(
             "size", "digest", F.coalesce("class_id", "holder").alias("class_id"),

@@ -9,6 +9,7 @@ import re
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -86,6 +87,32 @@ def test_near_duplicates_match_brute_force(docs, nothing):
     assert jaccard_join.near_duplicates(nothing).count() == 0
 
 
+def test_links_of_a_large_group_match_brute_force(spark):
+    """700 different near copies, made up for the test, some further apart than the threshold, and copies of one."""
+    r = random.Random(11)
+    base = [f"w{r.randrange(10 ** 6)}" for _ in range(300)]
+    texts = []
+    for i in range(700):
+        words = list(base)
+        for at in r.sample(range(300), r.randrange(1, 9)):
+            words[at] = f"x{r.randrange(10 ** 6)}"
+        texts.append(" ".join(words))
+    texts += texts[:3]
+    sets = jaccard_join.shingle_sets(pa.array(texts))
+    all_, row = np.unique(np.concatenate(sets), return_inverse=True)[1], np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    held = np.zeros((len(sets), all_.max() + 1), np.float32)
+    held[row, all_] = 1
+    common, size = held @ held.T, held.sum(1)
+    alike = common >= 0.8 * (size[:, None] + size[None, :] - common)
+    links, label = alike.sum(1) - 1, np.arange(len(sets))
+    while (label != (label := np.where(alike, label, len(sets)).min(1))).any():
+        pass
+    assert links.min() < 100 and links.max() > 500
+    got = {d.doc_id: (d.class_id, d.n_links) for d in jaccard_join.near_duplicates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(zip(label.tolist(), links.tolist())))
+
+
 def test_tokens_equal_the_tokenizers_library():
     r = random.Random(3)
     letters = "aaabnothe  \n\t \xa0\x85'sdtl<|endoftext|>ñéßΣ漢🙂012--=_"
