@@ -4,11 +4,12 @@ The join follows chosen paths. At each node of a tree a set moves to the childre
 shingles, sampled so that sets as similar as the threshold expect to share a child. Small buckets are
 compared by brute force. Larger ones are split by their next shared shingles. What is still large on the last
 level is mostly one group of near copies. Their members are dealt into blocks, and blocks that meet in a bucket are
-compared member by member inside one task, which gives the number of links of each member and few enough of the
+compared member by member inside one task, first by sketches and then by their whole sets, which gives the number of links of each member and few enough of the
 links themselves to hold the classes together.
 
-The whole tree is repeated RUNS times with new samples. Where the first level gives small buckets, that leaves a
-similar pair unseen about once in 20,000.
+The whole tree is repeated RUNS times with new samples, and a split samples more shingles than the first level does,
+as each level can part a pair again. A pair at the threshold shares a bucket of the last level in 0.58 of the runs,
+so it stays unseen in all of them about once in 30,000.
 
 Documents with equal sets are joined as one, and every reported link is verified on the whole texts.
 """
@@ -26,13 +27,15 @@ from riverflow.llm.words import Spans, mix, slices, split
 from riverflow.session import materialize, prepare
 
 SHINGLE, THRESHOLD = 5, 0.8
-RUNS, BUCKET = 10, 32
+RUNS, BUCKET = 12, 32
 #: How many children two sets at the threshold share at a node of each level, on average.
-SHARED = (1.0, 1.0, 1.0)
+SHARED = (1.0, 2.0)
 #: Members and shingles that a block holds on average at most.
 BLOCK, BLOCK_SHINGLES = 512, 1 << 19
 #: Sketches of two similar sets differ in more bits about once in 100,000 pairs; small sets are not judged by them.
-SKETCH_DIFFERS, SKETCH_FROM = 52, 200
+SKETCH_DIFFERS, SKETCH_FROM = 60, 200
+#: The same for sets from SHORT_FROM shingles, whose sketches repeat more bits.
+SHORT_DIFFERS, SHORT_FROM = 100, 60
 _ROOTS = mix(np.arange(1, RUNS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _ODD = np.uint64(1)
 _PROFILE = ("doc_id long, size int, digest long, sketch array<long>, "
@@ -110,25 +113,52 @@ def _alike(a: Column, b: Column, threshold: float) -> Column:
 
 
 def member_blocks(members: DataFrame) -> DataFrame:
-    """(doc_id, block): each member of large buckets in one block, next to others of its largest bucket.
+    """(doc_id, size, sketch, nodes, block): each member of large buckets in one block, next to others of its largest bucket.
 
-    ``members``: node, members (their number in the node), doc_id and size.
+    ``members``: node, members (their number in the node), doc_id, size and sketch.
     """
     homes = materialize(members.groupBy("doc_id").agg(
-        F.max(F.struct("members", "node"))["node"].alias("home"), F.first("size").alias("size")), "home-buckets")
+        F.max(F.struct("members", "node"))["node"].alias("home"), F.first("size").alias("size"),
+        F.first("sketch").alias("sketch"), F.collect_list("node").alias("nodes")), "home-buckets")
     parts = homes.groupBy("home").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)).alias("parts"))
     return materialize(homes.join(parts, "home").select(
-        "doc_id", F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")), "member-blocks")
+        "doc_id", "size", "sketch", "nodes", F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")), "member-blocks")
 
 
-def meeting_blocks(members: DataFrame, blocks: DataFrame) -> DataFrame:
+def meeting_blocks(blocks: DataFrame) -> DataFrame:
     """Distinct (block, other), block <= other, that have members in a common bucket."""
-    at = materialize(members.join(blocks, "doc_id").select("node", "block").distinct(), "blocks-of-buckets")
+    at = materialize(blocks.select(F.explode("nodes").alias("node"), "block").distinct(), "blocks-of-buckets")
     return materialize(at.join(at.withColumnRenamed("block", "other"), "node").where("block <= other").select(
         "block", "other").distinct(), "meeting-blocks")
 
 
+def members_to_compare(blocks: DataFrame, meetings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """(block, other, side, doc_id) of the members for which sizes and sketches leave room for a link between two
+    meeting blocks. Only their sets have to travel."""
+    def near(group: pa.Table) -> pa.Table:
+        lists = pa.concat_arrays(group["members"].chunks)
+        sides = []
+        for i in range(len(lists)):
+            inside = lists[i].values
+            bits = np.unpackbits(np.array(inside.field("sketch").to_pylist(), np.int64).view(np.uint8), axis=1)
+            sides.append((inside.field("doc_id").to_numpy(), inside.field("size").to_numpy(), bits * np.float32(2) - 1))
+        (ids, size, bits), (other_ids, other_size, other_bits) = sides[0], sides[-1]
+        smaller, larger = np.minimum.outer(size, other_size), np.maximum.outer(size, other_size)
+        limit = np.select([smaller >= SKETCH_FROM, smaller >= SHORT_FROM], [SKETCH_DIFFERS, SHORT_DIFFERS], 256)
+        alike = (smaller >= threshold * larger) & (128 - bits @ other_bits.T / 2 <= limit)
+        if len(sides) == 1:
+            np.fill_diagonal(alike, False)
+        found = [ids[alike.any(1)], other_ids[alike.any(0)]][:len(sides)]
+        side, doc_id = np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found)
+        return pa.table({"block": np.full(len(side), group["block"][0].as_py()), "other": np.full(len(side), group["other"][0].as_py()),
+                         "side": side, "doc_id": doc_id})
+
+    packed = blocks.groupBy(F.col("block").alias("at")).agg(F.collect_list(F.struct("doc_id", "size", "sketch")).alias("members"))
+    places = meetings.withColumn("at", F.explode(F.array_distinct(F.array("block", "other"))))
+    return packed.join(places, "at").groupBy("block", "other").applyInArrow(near, "block long, other long, side long, doc_id long")
+
+
 def common_shingles(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     """How many shingles each set of ``a`` has in common with each set of ``b``."""
     shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
@@ -183,17 +213,15 @@ def block_links(docs: DataFrame, blocks: DataFrame, meetings: DataFrame, thresho
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 flat = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part["at"], part["doc_id"], part["copies"], pa.ListArray.from_arrays(ends, pa.array(flat))],
-                    ["at", "doc_id", "copies", "shingles"])
+                    [part["doc_id"], part["copies"], pa.ListArray.from_arrays(ends, pa.array(flat))],
+                    ["doc_id", "copies", "shingles"])
 
     def compare(group: pa.Table) -> pa.Table:
-        lists = pa.concat_arrays(group["members"].chunks)
-        inside = lists.flatten()
-        ids, copies, shingles = (inside.field(c) for c in ("doc_id", "copies", "shingles"))
-        ids, copies = ids.to_numpy(), copies.to_numpy()
-        sets = [shingles[i].values.to_numpy().view(np.uint64) for i in range(len(ids))]
-        sizes, first = np.array(list(map(len, sets)), np.int64), len(lists[0])
-        rows, columns = slice(0, first), slice(first if len(lists) > 1 else 0, len(ids))
+        group = group.sort_by("side")
+        ids, copies, side = (group[c].to_numpy() for c in ("doc_id", "copies", "side"))
+        sets = [one.values.to_numpy().view(np.uint64) for one in group["shingles"]]
+        sizes, first = np.array(list(map(len, sets)), np.int64), int((side == 0).sum())
+        rows, columns = slice(0, first), slice(first if first < len(ids) else 0, len(ids))
         common = common_shingles(sets[rows], sets[columns])
         alike = np.zeros((len(ids), len(ids)), bool)
         alike[rows, columns] = common >= threshold * (sizes[rows][:, None] + sizes[columns][None, :] - common)
@@ -204,11 +232,10 @@ def block_links(docs: DataFrame, blocks: DataFrame, meetings: DataFrame, thresho
         return pa.table({"doc_id": ids[some], "linked": linked[some],
                          "other": pa.array(ids[reached_from[some]], mask=reached_from[some] < 0)})
 
-    texts = docs.join(blocks.withColumnRenamed("block", "at"), "doc_id").select("at", "doc_id", "copies", "text")
-    sets = materialize(texts.mapInArrow(shingle, "at long, doc_id long, copies long, shingles array<long>"), "block-sets")
-    packed = materialize(sets.groupBy("at").agg(F.collect_list(F.struct("doc_id", "copies", "shingles")).alias("members")), "blocks")
-    places = meetings.withColumn("at", F.explode(F.array_distinct(F.array("block", "other"))))
-    return packed.join(places, "at").groupBy("block", "other").applyInArrow(compare, "doc_id long, linked long, other long")
+    places = materialize(members_to_compare(blocks, meetings, threshold), "members-to-compare")
+    texts = docs.join(places.select("doc_id").distinct(), "doc_id").select("doc_id", "copies", "text")
+    sets = materialize(texts.mapInArrow(shingle, "doc_id long, copies long, shingles array<long>"), "block-sets")
+    return sets.join(places, "doc_id").groupBy("block", "other").applyInArrow(compare, "doc_id long, linked long, other long")
 
 
 def candidate_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
@@ -231,7 +258,7 @@ def candidate_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> tuple[Data
             F.col("x.doc_id") < F.col("y.doc_id")).where(_alike(F.col("x"), F.col("y"), threshold)).select(
             F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         pairs = found if pairs is None else pairs.unionByName(found)
-    members = here.join(large, "node").select("node", "members", "m.doc_id", "m.size")
+    members = here.join(large, "node").select("node", "members", "m.*")
     return pairs.distinct(), materialize(members, "large-buckets")
 
 
@@ -295,7 +322,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     sets = profiles.join(holders.select(F.col("holder").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     pairs, members = candidate_pairs(sets, threshold)
     blocks = member_blocks(members)
-    meetings = meeting_blocks(members, blocks)
+    meetings = meeting_blocks(blocks)
     texts, counts = plain.dropDuplicates(["doc_id"]), holders.select("holder", "copies")
     links = materialize(
         verified_links(texts, materialize(apart(pairs, blocks, meetings), "candidate-pairs"), threshold), "near-links")

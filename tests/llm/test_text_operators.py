@@ -113,6 +113,19 @@ def test_links_of_a_large_group_match_brute_force(spark):
     assert got == dict(enumerate(zip(label.tolist(), links.tolist())))
 
 
+def test_similar_pairs_share_a_bucket_of_the_last_level():
+    """Pairs at the threshold whose buckets are all split, as those of texts in a common template are."""
+    r, missed = np.random.default_rng(7), 0
+    for _ in range(3000):
+        shingles = r.integers(1, 2 ** 63, 300).astype(np.uint64)
+        ends = []
+        for apart in (shingles[240:270], shingles[270:]):
+            level, _, children, node = jaccard_join.paths(np.unique(np.concatenate([shingles[:240], apart])))
+            ends.append(node[np.repeat(level, children) == level.max()])
+        missed += not len(np.intersect1d(*ends))
+    assert missed <= 2
+
+
 def test_tokens_equal_the_tokenizers_library():
     r = random.Random(3)
     letters = "aaabnothe  \n\t \xa0\x85'sdtl<|endoftext|>ñéßΣ漢🙂012--=_"
