@@ -122,21 +122,25 @@ def merge_wrappers(a: list[list], b: list[list]) -> list[list]:
     return folded
 
 
-def content_slots(wrapper: list[list], pages: int) -> tuple[set[str], set[tuple[str, str]]]:
-    """Kinds of block that hold the article, and (kind, text) of blocks that are fixed on the host.
+def content_slots(wrapper: list[list], pages: int) -> tuple[set[str], set[str], set[tuple[str, str]]]:
+    """Kinds of block in article or main elements, the other kinds that may hold an article, and (kind, text) of
+    blocks that are fixed on the host.
 
-    The article is in the article or main elements, if the host has them, and else in all blocks that are
+    The article is in the article or main elements of a page that has them, and else in all blocks that are
     not marked as something else. Only outside such elements can a fixed text be told from an article.
     """
     open_ = [item for item in wrapper if "!" not in item[0]]
     marked = [item for item in open_ if {"article", "main"} & set(item[0].split("/"))]
     fixed = set() if marked else {(kind, text) for kind, text, _, optional, _ in open_
                                   if text is not None and not optional and pages >= FIXED_FROM}
-    return {item[0] for item in marked or open_}, fixed
+    kinds = {item[0] for item in marked}
+    return kinds, {item[0] for item in open_} - kinds, fixed
 
 
-def extract_text(page: str, kinds: set[str], fixed: set[tuple[str, str]]) -> str:
-    return "\n".join(text for kind, text in blocks(page) if kind in kinds and (kind, text) not in fixed)
+def extract_text(page: str, marked: set[str], others: set[str], fixed: set[tuple[str, str]]) -> str:
+    found = blocks(page)
+    kinds = marked if any(kind in marked for kind, _ in found) else others
+    return "\n".join(text for kind, text in found if kind in kinds and (kind, text) not in fixed)
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
@@ -180,7 +184,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     wrappers = materialize(host_wrappers(rows.select("host", "html")), "host-wrappers")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, tuple[set[str], set[tuple[str, str]]]] = {}
+        known: dict[str, tuple[set[str], set[str], set[tuple[str, str]]]] = {}
         for batch in batches:
             texts = []
             for wrapper, count, page in zip(batch["wrapper"], batch["pages"], batch["html"]):

@@ -198,6 +198,12 @@ def test_main_text(spark):
     assert html_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_main_text_of_a_host_with_two_layouts(spark):
+    rows = [(0, None, "<nav>Home</nav><main><p>In main</main><p>Beside"), (1, None, "<nav>Home</nav><div><p>Plain</div>"), (2, "", "<p>Short")]
+    got = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {0: "In main", 1: "Plain", 2: "Short"}
+
+
 @pytest.mark.parametrize("score, label", [(toxicity.score_toxicity, "toxic"), (quality.score_quality, "quality")])
 def test_classifiers_on_held_out_documents(spark, label, score):
     r = random.Random(2)
