@@ -23,12 +23,12 @@ from riverflow.llm.words import mix, slices
 from riverflow.session import prepare
 
 #: Training documents of a language and of all languages at most, and characters of the passage taken from each.
-SAMPLE_OF_LANGUAGE, SAMPLE, PASSAGE_CHARS = 3000, 40_000, 600
+SAMPLE_OF_LANGUAGE, SAMPLE, PASSAGE_CHARS = 2000, 40_000, 600
 #: Answers are rejected where fewer than this share of equally sure ones is right.
 RIGHT = 0.99
 UNKNOWN = "und"
 BITS, DIMENSIONS, NGRAMS = 17, 16, 4
-EPOCHS, RATE = 4, 0.5
+EPOCHS, RATE = 3, 0.5
 #: Characters whose n-grams are looked up at a time, so that a very long text takes no more memory.
 CHUNK = 1 << 19
 _SPACE, _STEP = 32, np.uint64(0x9E3779B97F4A7C15)
@@ -43,8 +43,8 @@ def is_held_out(doc_id: Column) -> Column:
 def subwords(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets of the character n-grams of ``texts``, in parts, with the number of the text that holds each.
 
-    N-grams of up to ``NGRAMS`` characters lie within a word; what stands beside the word counts as a space at its edge. Digits and ASCII
-    punctuation separate words, too.
+    N-grams of up to ``NGRAMS`` characters lie within a word; what stands beside the word counts as a space at its edge.
+    Digits and ASCII punctuation separate words, too.
     """
     lower = [text.lower() for text in texts]  # may change the length
     chars = np.frombuffer("".join([" ", *(t + " " for t in lower)]).encode("utf-32-le", "surrogatepass"), np.uint32)
