@@ -148,9 +148,13 @@ def training_passages(docs: DataFrame) -> tuple[list[str], list[str]]:
     Held-out documents and null languages are left out. Passages begin anywhere in the text and have between 20
     and ``PASSAGE_CHARS`` characters. At most ``SAMPLE`` of them reach the driver, however many languages there are.
     """
+    labelled = (docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
+                .select("doc_id", "lang", F.xxhash64("doc_id").alias("draw")))
+    # Of a large language only the lowest hashes, about twice as many as are wanted, come to the window.
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(SAMPLE)
+    low = (F.col("draw") / 2.0 ** 64 + 0.5) * F.col("count") <= 2 * SAMPLE_OF_LANGUAGE
     by_hash = Window.partitionBy("lang").orderBy("draw", "doc_id")
-    chosen = (docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
-              .select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
+    chosen = (labelled.join(F.broadcast(sizes), "lang").where(low)
               .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= SAMPLE_OF_LANGUAGE)
               .orderBy("place", "draw", "lang").limit(SAMPLE).select("doc_id", "lang", "draw").distinct())
     size = 20 + F.pmod(F.shiftright("draw", 20), F.lit(PASSAGE_CHARS - 19))
