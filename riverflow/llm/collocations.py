@@ -30,7 +30,10 @@ MIN_COUNT, BEST = 30, 2000
 COVERED = 80
 SLICE = 4_000_000
 #: Phrases that a task counts at a time, and occurrences in one part of the merged filters on average.
-SHARD, PART = 4_000_000, 4_000_000
+SHARD, PART = 2_000_000, 2_000_000
+#: Keys and ids of consecutive words or word pairs; 0 is a gap.
+Sequences = Iterator[tuple[np.ndarray, np.ndarray]]
+FILTERS = "size int, part long, filter binary"
 _PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _LOWER = np.where(_PIECE_ENDS, 10, np.arange(256) + 32 * np.isin(np.arange(256), np.arange(65, 91))).astype(np.uint8)
 
@@ -58,7 +61,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(spelt, pa.binary()).cast(pa.string()), pa.array(counts)], ["key", "lang", "word", "n"])
 
 
-def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_words(batches: Iterator[pa.RecordBatch]) -> Sequences:
     """The keys of the words in order, with a 0 wherever a piece of text ends."""
     for batch in batches:
         for part in slices(batch):
@@ -66,57 +69,59 @@ def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.r_[0, np.cumsum(_PIECE_ENDS[words.data])]
             apart = ends[words.starts[1:]] > ends[words.ends[:-1]]
             apart |= np.diff(words.text_of_word()) > 0
-            yield _sequences(np.insert(keys, np.flatnonzero(apart) + 1, 0))
+            keys = np.insert(keys, np.flatnonzero(apart) + 1, 0)
+            yield keys, np.zeros(len(keys), np.int32)
 
 
-def _sequences(keys: np.ndarray, ids: np.ndarray | None = None) -> pa.RecordBatch:
-    ids = np.zeros(len(keys), np.int32) if ids is None else ids
-    return pa.RecordBatch.from_arrays([pa.array([keys.tobytes()], pa.binary()), pa.array([ids.tobytes()], pa.binary())],
-                                      ["keys", "ids"])
-
-
-def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _read(batches: Iterator[pa.RecordBatch]) -> Sequences:
     for batch in batches:
         for keys, ids in zip(batch["keys"], batch["ids"]):
             yield np.frombuffer(keys.as_py(), np.int64), np.frombuffer(ids.as_py(), np.int32)
 
 
-def _mapped(sequences: DataFrame, change: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, ids in _arrays(batches):
-            yield _sequences(*change(keys, ids))
-    return sequences.mapInArrow(run, "keys binary, ids binary")
+def _write(sequences: Sequences) -> Iterator[pa.RecordBatch]:
+    for arrays in sequences:
+        yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays], ["keys", "ids"])
+
 
+def look_up(rows: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Sequences], dictionary: DataFrame,
+            write: Callable[[Sequences], Iterator[pa.RecordBatch]] = _write, schema: str = "keys binary, ids binary") -> DataFrame:
+    """What ``write`` makes of the sequences that ``read`` finds in ``rows``, once every key has its id in ``dictionary``.
 
-def look_up(sequences: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Give every key of ``sequences`` its id in ``dictionary`` (key, id), or 0. Ids begin at 1 in the order of keys."""
+    ``dictionary`` (key, id) has ids from 1 on in the order of keys; other keys get 0.
+    """
     size = dictionary.count()
-    for start in range(0, size, SLICE):
-        if start:
-            sequences = materialize(sequences, "numbered-sequences")
+    for start in range(0, max(size, 1), SLICE):
         part = dictionary.where((F.col("id") > start) & (F.col("id") <= start + SLICE)).select("key").toArrow()
-        known = np.sort(part["key"].to_numpy())
-
-        def find(keys: np.ndarray, ids: np.ndarray, known=known, start=start) -> tuple[np.ndarray, np.ndarray]:
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            return keys, np.where(known[at] == keys, at + start + 1, ids).astype(np.int32)
-        sequences = _mapped(sequences, find)
-    return sequences
-
-
-def count_packed(sequences: DataFrame, packings: dict[int, Callable[[np.ndarray, np.ndarray], np.ndarray]],
-                 width: int, part_bits: int) -> DataFrame:
-    """``size``, ``key`` and count ``a`` of the frequent phrases. For each size there is a function that packs the phrases
-    of a sequence into keys of ``width`` bits."""
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.r_[np.sort(part["key"].to_numpy()), np.iinfo(np.int64).max]
+        last = start + SLICE >= size
+
+        def run(batches: Iterator[pa.RecordBatch], read=read, known=known, start=start, last=last) -> Iterator[pa.RecordBatch]:
+            def found() -> Sequences:
+                for keys, ids in read(batches):
+                    at = np.searchsorted(known[:-1], keys)
+                    yield keys, np.where(known[at] == keys, at + start + 1, ids).astype(np.int32)
+            return (write if last else _write)(found())
+
+        rows = rows.mapInArrow(run, schema if last else "keys binary, ids binary")
+        if not last:
+            rows, read = materialize(rows, "numbered-sequences"), _read
+    return rows
+
+
+def shards(packings: dict[int, Callable[[np.ndarray, np.ndarray], np.ndarray]], width: int,
+           part_bits: int) -> Callable[[Sequences], Iterator[pa.RecordBatch]]:
+    """Count the phrases of each size in filters. A function for each size packs the phrases of a sequence into keys of
+    ``width`` bits."""
+    def count(sequences: Sequences) -> Iterator[pa.RecordBatch]:
         held = {size: [] for size in packings}
 
         def packed(size: int) -> pa.RecordBatch:
-            parts, data = zip(*quotient_filter.filters(np.concatenate(held[size]), width, part_bits))
-            held[size] = []
+            keys, held[size] = np.concatenate(held[size]), []
+            parts, data = zip(*quotient_filter.filters(keys, width, part_bits))
             return pa.RecordBatch.from_arrays([pa.array([size] * len(parts), pa.int32()), pa.array(parts, pa.int64()),
                                                pa.array(data, pa.binary())], ["size", "part", "filter"])
-        for keys, ids in _arrays(batches):
+        for keys, ids in sequences:
             for size, pack in packings.items():
                 phrases = pack(keys, ids)
                 if len(phrases):
@@ -126,15 +131,18 @@ def count_packed(sequences: DataFrame, packings: dict[int, Callable[[np.ndarray,
         for size in packings:
             if held[size]:
                 yield packed(size)
+    return count
 
-    def merged(key: tuple, table: pa.Table) -> pa.Table:
+
+def merged(filters: DataFrame, width: int, part_bits: int) -> DataFrame:
+    """``size``, ``key`` and count ``a`` of the frequent phrases in the filters of all tasks."""
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
         size, part = (k.as_py() for k in key)
         keys, counts = quotient_filter.merge((f.as_py() for f in table["filter"]), part, width, part_bits)
         often = counts >= MIN_COUNT
         return pa.table({"size": pa.array(np.full(often.sum(), size, np.int32)), "key": keys[often], "a": counts[often]})
 
-    return (sequences.mapInArrow(shards, "size int, part long, filter binary")
-            .groupBy("size", "part").applyInArrow(merged, "size int, key long, a long"))
+    return filters.groupBy("size", "part").applyInArrow(merge, "size int, key long, a long")
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -154,16 +162,18 @@ def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     size, tokens = known.count(), totals.agg(F.sum("n")).first()[0] or 0
     word_bits, part_bits = size.bit_length(), max(0, int(tokens // PART).bit_length())
 
-    def pairs(_: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        left, right = ids[:-1].astype(np.int64), ids[1:]
-        keys = np.where((left > 0) & (right > 0), left << word_bits | right, 0)
-        return keys, np.zeros(len(keys), np.int32)
+    def pairs(sequences: Sequences) -> Iterator[pa.RecordBatch]:
+        for _, ids in sequences:
+            left, right = ids[:-1].astype(np.int64), ids[1:]
+            keys = np.where((left > 0) & (right > 0), left << word_bits | right, 0)
+            yield from _write([(keys, np.zeros(len(keys), np.int32))])
 
-    sequences = look_up(texts.mapInArrow(_word_keys, "keys binary, ids binary"), known)
-    sequences = materialize(_mapped(sequences, pairs), "word-pairs")
+    sequences = materialize(look_up(texts, _read_words, known, pairs), "word-pairs")
     width = max(1, 2 * word_bits)
     part_bits = min(part_bits, width)
-    two = _numbered(count_packed(sequences, {2: lambda keys, _: keys[keys > 0]}, width, part_bits).select("key", "a"))
+    count_pairs = shards({2: lambda keys, _: keys[keys > 0]}, width, part_bits)
+    filters = sequences.mapInArrow(lambda batches: count_pairs(_read(batches)), FILTERS)
+    two = _numbered(merged(filters, width, part_bits).select("key", "a"))
     pair_bits = two.count().bit_length()
 
     def three(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -175,7 +185,9 @@ def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         return ids[at].astype(np.int64) << pair_bits | ids[at + 2]
 
     width = max(1, pair_bits + max(word_bits, pair_bits))
-    longer = materialize(count_packed(look_up(sequences, two), {3: three, 4: four}, width, min(part_bits, width)), "long-phrases")
+    part_bits = min(part_bits, width)
+    filters = look_up(sequences, _read, two, shards({3: three, 4: four}, width, part_bits), FILTERS)
+    longer = materialize(merged(filters, width, part_bits), "long-phrases")
 
     def spelt(rows: DataFrame, bits: int, left: DataFrame, right: DataFrame) -> DataFrame:
         """The phrases of ``rows``, whose keys are made of an id of ``left`` and, in the last ``bits``, one of ``right``."""
