@@ -15,6 +15,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: A stretch of white space with what follows up to the next white space; splits never depend on more.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _STRETCH = rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
-#: Stretches that a task remembers at most, about 250 bytes each.
-REMEMBERED = 300_000
+#: Bytes that the remembered stretches and their ids may take before they are forgotten.
+REMEMBERED = 75_000_000
 #: Arcs that a task keeps, 8 bytes each.
 _KEPT_ARCS = 1 << 20
 _NEVER = 1 << 40
@@ -117,6 +118,7 @@ class BpeAutomaton:
         names = sorted(self._added, key=len, reverse=True)
         self._added_pattern = regex.compile("(" + "|".join(map(regex.escape, names)) + ")")
         self._known: dict[str, bytes] = {}
+        self._held = 0
 
         labels |= {i: content.encode() for content, i in self._added.items()}
         shown = [labels.get(i, b"").replace(_END, b" ") if suffix else labels.get(i, b"") for i in range(max(labels) + 1)]
@@ -228,6 +230,7 @@ class BpeAutomaton:
         data = ids.tobytes()
         for stretch, start, end in zip(stretches, (4 * ends[:-1]).tolist(), (4 * ends[1:]).tolist()):
             self._known[stretch] = data[start:end]
+            self._held += 200 + 2 * len(stretch) + end - start
 
     def _split(self, stretch: str) -> list[str]:
         letters = stretch[1:] if stretch[0] == " " else stretch
@@ -250,8 +253,9 @@ class BpeAutomaton:
                 split.append([s for p in parts for s in ([p] if p in self._added else self._stretches.findall(p))])
             else:
                 split.append(self._stretches.findall(text))
-        if len(self._known) > REMEMBERED:
+        if self._held > REMEMBERED:
             self._known.clear()
+            self._held = 0
         self._learn(list({s for ss in split for s in ss if s not in self._known}))
         for name, token in self._added.items():
             self._known[name] = np.array([token], "<i4").tobytes()
@@ -266,6 +270,12 @@ class BpeAutomaton:
         return self._label_bytes[places].tobytes().decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=2)
+def kept_automaton(tokenizer_json: str) -> BpeAutomaton:
+    """The automaton of a tokenizer, kept with what it remembers for the later tasks of the same Python worker."""
+    return BpeAutomaton(tokenizer_json)
+
+
 def encode_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """doc_id, ids (array of int) and decoded (their text again) of every row of ``docs`` (doc_id, text).
 
@@ -274,7 +284,7 @@ def encode_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = BpeAutomaton(shipped.value)
+        automaton = kept_automaton(shipped.value)
         for batch in batches:
             for part in slices(batch):
                 ids = [np.frombuffer(i, "<i4") for i in automaton.encode(part["text"].to_pylist())]

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverflow.llm.bpe import BpeAutomaton
+from riverflow.llm.bpe import kept_automaton
 from riverflow.llm.words import slices
 from riverflow.session import materialize, prepare
 
@@ -37,7 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, length: int = SEQUENCE_LENG
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = BpeAutomaton(shipped.value)
+        automaton = kept_automaton(shipped.value)
         for batch in batches:
             for part in slices(batch):
                 row, piece, size, checksum = [], [], [], []
