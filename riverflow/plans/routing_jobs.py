@@ -174,9 +174,13 @@ def route_runoff_frames(spark: SparkSession, runoff: DataFrame, weights: DataFra
         raise ValidationError(f"regions lack routing inputs: {[(r.vpu, r.missing) for r in problems]}")
     steps = (last - first) // step + 1
     reaches = materialize(routing_reaches(net, states, start_ts, max_reaches), "routing-reaches")
-    # Weights carry each reach's unit and band, so the runoff join feeds the unit grouping directly.
-    unit_weights = weights.join(reaches.select("river_id", "unit", "band"), "river_id")
-    inflow = network.cell_inflow(runoff, unit_weights, keep=("unit", "band"))
+    # The runoff of a cell is packed once for all reaches that it feeds.
+    cells = routing.pack_series(runoff, ["latitude", "longitude"], "ro", first, steps, step, time="valid_time")
+    inflow = (
+        weights.select("river_id", "latitude", "longitude", (F.coalesce("area_m2", F.lit(0.0)) / step).alias("factor"))
+        .join(reaches.select("river_id", "unit", "band"), "river_id")
+        .join(cells, ["latitude", "longitude"])
+    )
     return routing.route(reaches, inflow, first, steps, step, reaches_written=True)
 
 
@@ -285,7 +289,6 @@ def route_and_write(spark: SparkSession, runoff: DataFrame, weights: DataFrame,
     todo = todo_net.select("vpu").distinct()
     flows = route_runoff_frames(spark, runoff, weights.join(todo, "vpu", "left_semi"), todo_net,
                                 states.join(todo, "vpu", "left_semi"), resume_time, max_reaches)
-    flows = materialize(flows, "routed-flows")
     write_routed(flows, runoff, todo_net, os.path.join(warehouse, "routed"))
     end_state = flows.filter(F.col("time") == last).join(
         todo_net.select("river_id", "vpu"), "river_id").select("vpu", F.col("time").alias("state_time"), "river_id", "q")

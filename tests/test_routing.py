@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riverflow.operators import network, routing
 from riverflow.plans import routing_jobs
+from riverflow.session import materialize
 from riverflow.sources import tables
 
 T0 = int(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp())
@@ -57,6 +58,18 @@ def test_worked_example_in_spark(spark, max_reaches):
         assert out[out.river_id == r].q.to_numpy() == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("max_reaches, slice_steps, steps_run", [(5000, 3, 2), (1, 3, 3), (1, 1, 5)])
+def test_bands_and_slices_run_together(spark, monkeypatch, max_reaches, slice_steps, steps_run):
+    reaches, inflow = _example_frames(spark, max_reaches)
+    written = []
+    monkeypatch.setattr(routing, "materialize", lambda df, name, partition_by=None: (
+        written.append(name), materialize(df, name, partition_by))[1])
+    out = routing.route(reaches, inflow, T0, 4, slice_steps=slice_steps).toPandas().sort_values(["river_id", "time"])
+    for r, expected in EXPECTED.items():
+        assert out[out.river_id == r].q.to_numpy() == pytest.approx(expected)
+    assert len(out) == 12 and sum(name.startswith("routing-step") for name in written) == steps_run
+
+
 def dense_solve(net: pd.DataFrame, q0: dict, inflow: pd.DataFrame, times: list) -> dict:
     """Route by solving (I − C1·A) Q[t] = C2·A·Q[t−1] + (C1 + C2)·L[t] + C3·Q[t−1] each step."""
     ids = list(net.river_id)
