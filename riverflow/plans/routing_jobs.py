@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riverflow.errors import ValidationError
 from riverflow.functions.times import instant
-from riverflow.operators import checks, network, planning, routing
+from riverflow.operators import balance, checks, network, planning, routing
 from riverflow import schemas
 from riverflow.session import materialize, prepare, scratch_path
 from riverflow.sources import sinks, tables
@@ -206,6 +206,18 @@ def route_runoff(spark: SparkSession, root: str, max_reaches: int = DEFAULT_MAX_
     return routed.select("river_id", "time", "q")
 
 
+def routing_mass_balance(spark: SparkSession, root: str, max_reaches: int = DEFAULT_MAX_REACHES) -> DataFrame:
+    """Route the ingested runoff and check, per drainage tree and batch, that no water is lost or made."""
+    prepare(spark)
+    net, weights = tables.scan_network(spark, root), tables.scan_weights(spark, root)
+    states, runoff = tables.scan_states(spark, root), ingest_runoff(spark, root)
+    resume = latest_epoch(archived_times(spark, root))
+    routed = route_and_write(spark, runoff, weights, net, states, resume, scratch_path(spark, "balance"), max_reaches)
+    start = tables.state_at(states, F.timestamp_seconds(F.lit(resume))).select("river_id", F.col("state_time").alias("time"), "q")
+    labels = materialize(network.label_network(net), "network-labels")
+    return balance.mass_balance(routed, start, runoff, weights, net, labels)
+
+
 def final_state_of(routed: DataFrame) -> DataFrame:
     """Flow of each reach at the latest routed time, unclamped (the next routing state)."""
     end = planning.latest(routed)
