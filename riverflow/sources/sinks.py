@@ -54,6 +54,21 @@ def merge_partitions(df: DataFrame, path: str, schema: T.StructType, partition_c
     write_partitions(merged, path, partition_cols, sort_cols)
 
 
+def replace_rows(df: DataFrame, path: str, schema: T.StructType, partition_cols: list[str], keys: list[str]) -> None:
+    """Put the rows of ``df`` in the place of stored ones with the same ``keys``; all others stay as they are.
+
+    Only partitions that ``df`` has rows for are read and written again, so a repeated call changes nothing.
+    """
+    new = materialize(df.select(*schema.fieldNames()), "corrected-rows")
+    stored = (
+        read_or_empty(df.sparkSession, path, schema).select(*schema.fieldNames())
+        .join(new.select(*partition_cols).distinct(), partition_cols, "left_semi")
+        .join(new.select(*keys), keys, "left_anti")
+    )
+    merged = materialize(new.unionByName(stored), "corrected-partitions")
+    write_partitions(merged, path, partition_cols, keys)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists (through the Hadoop file system of the session)."""
     jvm = spark.sparkContext._jvm
