@@ -14,6 +14,9 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +33,16 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
 ASIDE = frozenset("nav footer aside form button select dialog menu head title".split())
-#: Words in a class, id or role that mark an element as no part of the article.
-ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav|navbar|"
-                         r"navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-                         r"toolbar|widget)(?:$|[\s_-])", re.I)
+#: Classes, ids and roles that mark an element as no part of the article. Only a whole name counts: ``site-header`` does,
+#: ``with-sidebar``, ``entry-header`` and ``social-history`` don't.
+ASIDE_NAMES = re.compile(
+    r"(?:(?:site|page|main|top|bottom|left|right|global|primary|secondary|cookie|social|share|post|user)[_-])?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|contentinfo|footer|header|menu|nav|navbar|navigation|newsletter|"
+    r"notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|bar|banner|block|box|buttons?|container|inner|links?|list|menu|nav|notice|popup|posts?|section|widget|wrapper|\d+))?",
+    re.I)
 _SPACE = re.compile(r"\s+")
-#: Pages of a host from which on a text outside an article that all of them hold is taken for fixed.
+#: Different pages of a host from which on a text that all of them hold is taken for fixed.
 FIXED_FROM = 3
 
 
@@ -45,6 +52,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
     out: list[tuple[str, str]] = []
     open_: list[tuple[str, str]] = []
     text: list[str] = []
+    article_found = False
 
     def end_block() -> None:
         words = _SPACE.sub(" ", html.unescape("".join(text))).strip()
@@ -78,8 +86,12 @@ def blocks(page: str) -> list[tuple[str, str]]:
                         break
             names = " ".join("".join(found) for found in _NAMES.findall(mark[4])) if mark[4] else ""
             inside = any(n in ("article", "main") for n, _ in open_)
-            aside = name in ASIDE or name == "header" and not inside or name not in ("html", "body", "article", "main") and bool(
-                ASIDE_NAMES.search(names))
+            if name in ("article", "main") and not article_found:  # what holds the article is no aside, whatever its name
+                article_found = True
+                open_ = [(n, n if n not in ASIDE else label) for n, label in open_]
+            named = name not in ("html", "body", "article", "main") and any(
+                ASIDE_NAMES.fullmatch(n) and not (inside and n.lower() == "header") for n in names.split())
+            aside = name in ASIDE or name == "header" and not inside or named
             open_.append((name, ("!" if aside else "") + name))
     text.append(page[at:])
     end_block()
@@ -90,15 +102,16 @@ _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset fo
                             "pre section table ul".split())
 
 
+def groups(found: list[tuple[str, str]]) -> Iterator[tuple[str, list[str], str]]:
+    """Consecutive blocks of one kind: the kind, their texts, and a digest of these."""
+    for kind, part in groupby(found, itemgetter(0)):
+        texts = [text for _, text in part]
+        yield kind, texts, blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=12).hexdigest()
+
+
 def page_wrapper(found: list[tuple[str, str]]) -> list[list]:
-    """The wrapper of one page: [kind, fixed text or null for a slot, repeated, optional, characters]."""
-    items: list[list] = []
-    for kind, text in found:
-        if items and items[-1][0] == kind:
-            items[-1] = [kind, None, True, False, items[-1][4] + len(text)]
-        else:
-            items.append([kind, text if len(text) <= 200 else None, False, False, len(text)])
-    return items
+    """The wrapper of one page: [kind, digest of a fixed text or null for a slot, repeated, optional]."""
+    return [[kind, digest, len(texts) > 1, False] for kind, texts, digest in groups(found)]
 
 
 def merge_wrappers(a: list[list], b: list[list]) -> list[list]:
@@ -109,65 +122,69 @@ def merge_wrappers(a: list[list], b: list[list]) -> list[list]:
         same = SequenceMatcher(None, [x[0] for x in a], [y[0] for y in b], autojunk=False).get_matching_blocks()
     merged, i, j = [], 0, 0
     for start, other, size in same:
-        merged += [[*x[:3], True, x[4]] for x in a[i:start] + b[j:other]]
+        merged += [[*x[:3], True] for x in a[i:start] + b[j:other]]
         for x, y in zip(a[start:start + size], b[other:other + size]):
-            merged.append([x[0], x[1] if x[1] == y[1] else None, x[2] or y[2], x[3] or y[3], x[4] + y[4]])
+            merged.append([x[0], x[1] if x[1] == y[1] else None, x[2] or y[2], x[3] or y[3]])
         i, j = start + size, other + size
     folded: list[list] = []
     for item in merged:
         if folded and folded[-1][0] == item[0]:
-            folded[-1] = [item[0], None, True, folded[-1][3] and item[3], folded[-1][4] + item[4]]
+            folded[-1] = [item[0], None, True, folded[-1][3] and item[3]]
         else:
             folded.append(item)
     return folded
 
 
 def content_slots(wrapper: list[list], pages: int) -> tuple[set[str], set[str], set[tuple[str, str]]]:
-    """Kinds of block in article or main elements, the other kinds that may hold an article, and (kind, text) of
-    blocks that are fixed on the host.
+    """Kinds of block in article or main elements, the other kinds that may hold an article, and (kind, digest) of
+    texts that are fixed on the host.
 
-    The article is in the article or main elements of a page that has them, and else in all blocks that are
-    not marked as something else. Only outside such elements can a fixed text be told from an article.
+    The article is in the article or main elements of a page that has them, and else in all blocks that are not marked
+    as something else. There, the slots of the wrapper hold the text; what stays the same on ``pages`` different pages
+    is fixed. If nothing varies, the pages are copies of one article, and all of it is text.
     """
     open_ = [item for item in wrapper if "!" not in item[0]]
-    marked = [item for item in open_ if {"article", "main"} & set(item[0].split("/"))]
-    fixed = set() if marked else {(kind, text) for kind, text, _, optional, _ in open_
-                                  if text is not None and not optional and pages >= FIXED_FROM}
-    kinds = {item[0] for item in marked}
+    varies = pages >= FIXED_FROM and any(digest is None for _, digest, _, _ in open_)
+    fixed = {(kind, digest) for kind, digest, _, optional in open_ if varies and digest is not None and not optional}
+    kinds = {item[0] for item in open_ if {"article", "main"} & set(item[0].split("/"))}
     return kinds, {item[0] for item in open_} - kinds, fixed
 
 
 def extract_text(page: str, marked: set[str], others: set[str], fixed: set[tuple[str, str]]) -> str:
     found = blocks(page)
     kinds = marked if any(kind in marked for kind, _ in found) else others
-    return "\n".join(text for kind, text in found if kind in kinds and (kind, text) not in fixed)
+    return "\n".join(text for kind, texts, digest in groups(found) if kind in kinds and (kind, digest) not in fixed for text in texts)
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, pages) of every host. ``pages``: host and html."""
-    schema = "host string, wrapper string, pages long"
+    """(host, wrapper, pages) of every host, with digests of up to ``FIXED_FROM`` different pages. ``pages``: host and html."""
+    schema = "host string, wrapper string, pages string"
 
-    def merge(rows: Iterator[tuple[str, list[list], int]], found: dict[str, tuple[list[list], int]]) -> None:
-        for host, wrapper, count in rows:
+    def merge(rows: Iterator[tuple[str, list[list], set[str]]], found: dict[str, tuple[list[list], set[str]]]) -> None:
+        for host, wrapper, seen in rows:
             known = found.get(host)
-            found[host] = (merge_wrappers(known[0], wrapper), known[1] + count) if known else (wrapper, count)
+            found[host] = (merge_wrappers(known[0], wrapper), set(sorted(known[1] | seen)[:FIXED_FROM])) if known else (wrapper, seen)
 
-    def frame(found: dict[str, tuple[list[list], int]]) -> pd.DataFrame:
-        return pd.DataFrame([(host, json.dumps(wrapper), count) for host, (wrapper, count) in found.items()],
+    def frame(found: dict[str, tuple[list[list], set[str]]]) -> pd.DataFrame:
+        return pd.DataFrame([(host, json.dumps(wrapper), " ".join(sorted(seen))) for host, (wrapper, seen) in found.items()],
                             columns=["host", "wrapper", "pages"])
 
+    def of_page(host: str, page: str) -> tuple[str, list[list], set[str]]:
+        wrapper = page_wrapper(blocks(page))
+        return host, wrapper, {blake2b(json.dumps(wrapper).encode(), digest_size=8).hexdigest()}
+
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[str, tuple[list[list], int]] = {}
+        found: dict[str, tuple[list[list], set[str]]] = {}
         for batch in batches:
-            merge(((h, page_wrapper(blocks(p)), 1) for h, p in zip(batch["host"], batch["html"])), found)
+            merge(map(of_page, batch["host"], batch["html"]), found)
             if len(found) > 10_000:
                 yield frame(found)
                 found.clear()
         yield frame(found)
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
-        found: dict[str, tuple[list[list], int]] = {}
-        merge(zip(group["host"], map(json.loads, group["wrapper"]), group["pages"]), found)
+        found: dict[str, tuple[list[list], set[str]]] = {}
+        merge(zip(group["host"], map(json.loads, group["wrapper"]), map(set, group["pages"].str.split())), found)
         return frame(found)
 
     return pages.mapInPandas(learn, schema).groupBy("host").applyInPandas(join, schema)
@@ -187,11 +204,11 @@ def main_text(pages: DataFrame) -> DataFrame:
         known: dict[str, tuple[set[str], set[str], set[tuple[str, str]]]] = {}
         for batch in batches:
             texts = []
-            for wrapper, count, page in zip(batch["wrapper"], batch["pages"], batch["html"]):
+            for wrapper, seen, page in zip(batch["wrapper"], batch["pages"], batch["html"]):
                 if wrapper not in known:
                     if len(known) > 1000:
                         known.clear()
-                    known[wrapper] = content_slots(json.loads(wrapper), count)
+                    known[wrapper] = content_slots(json.loads(wrapper), len(seen.split()))
                 texts.append(extract_text(page, *known[wrapper]))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))})
 
