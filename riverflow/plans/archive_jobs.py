@@ -6,6 +6,7 @@ partitions, so a retried run adds nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import warnings
 
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverflow.errors import ValidationError
+from riverflow.functions.times import instant
 from riverflow.operators import checks, planning, rollups
 from riverflow import schemas
 from riverflow.session import materialize, prepare, scratch_path
 from riverflow.sources import sinks, tables
 
+SERIES_BY_DAY = schemas.with_field(schemas.SERIES, "day", T.DateType())
+
 
 def daily_mean(spark: SparkSession, root: str) -> DataFrame:
     """Mean discharge per reach and day from the hourly archive, labelled at midnight."""
@@ -173,30 +177,56 @@ def append_discharge(spark: SparkSession, root: str, warehouse: str | None = Non
     return appended_series(spark, wh, "hourly")
 
 
-def appended_series(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """The rows that earlier appends added to the hourly or daily archive below ``warehouse``."""
-    series = schemas.with_field(schemas.SERIES, "day", T.DateType())
-    return sinks.read_or_empty(spark, os.path.join(warehouse, name), series).select("river_id", "time", "q")
+def appended_series(spark: SparkSession, warehouse: str, name: str, since: str | None = None) -> DataFrame:
+    """The rows that earlier appends added to the hourly or daily archive below ``warehouse``, from the day ``since`` on."""
+    series = sinks.read_or_empty(spark, os.path.join(warehouse, name), SERIES_BY_DAY)
+    if since is not None:
+        series = series.filter(F.col("day") >= F.lit(since).cast("date"))
+    return series.select("river_id", "time", "q")
+
+
+def series_since(spark: SparkSession, root: str, warehouse: str, name: str, since: str) -> DataFrame:
+    """The hourly or daily archive of ``root``, as continued below ``warehouse``, from the day ``since`` on."""
+    given = tables.scan_discharge(spark, root, name).filter(F.col("time") >= F.lit(since).cast("timestamp"))
+    return given.unionByName(appended_series(spark, warehouse, name, since))
+
+
+def archive_tail(spark: SparkSession, root: str, warehouse: str, name: str = "hourly") -> DataFrame:
+    """The archive's last day. Every hour has all reaches, so it holds the archive's end and its reach set.
+
+    Once something was appended, the day is found by its folder, and neither the given archive nor older days are read.
+    """
+    last = sinks.latest_partition(spark, os.path.join(warehouse, name), "day")
+    if last is None:
+        end = planning.latest_value(tables.read_raw(spark, root, name))
+        last = (end.date() if end else dt.date.min).isoformat()
+    return series_since(spark, root, warehouse, name, last)
 
 
 def append_routed(spark: SparkSession, root: str, routed: DataFrame, warehouse: str) -> int:
     """Append ``routed`` to the archives of ``root`` as continued below ``warehouse``, with all checks;
     returns the number of hourly rows added."""
-    hourly, daily = (tables.scan_discharge(spark, root, name) for name in ("hourly", "daily"))
-    appended = appended_series(spark, warehouse, "hourly")
-    archive = hourly.unionByName(appended)
-    new = append_plan(routed, archive, tables.scan_network(spark, root))
-    end = planning.latest(archive)
-    # Rows that an earlier call appended are not late, though the archive now ends after them.
-    late = routed.filter(F.col("time") <= end).join(appended.select("river_id", "time"), ["river_id", "time"], "left_anti")
-    sinks.merge_partitions(late, os.path.join(warehouse, "late"), schemas.ROUTED, ["batch"], ["river_id", "time"])
-    append_to_archives(spark, new, warehouse, hourly)
-    for name, given in (("hourly", hourly), ("daily", daily)):
-        verify_archive(given.unionByName(appended_series(spark, warehouse, name)), planning.latest_value(given), name,
-                       os.path.join(warehouse, "_verify", f"{name}_missing"))
+    tails = {name: archive_tail(spark, root, warehouse, name) for name in ("hourly", "daily")}
+    ends = {name: planning.latest_value(tail) for name, tail in tails.items()}
+    new = append_plan(routed, tails["hourly"], tables.scan_network(spark, root))
+    _quarantine_late(spark, routed.filter(F.col("time") <= instant(ends["hourly"])), warehouse)
+    append_to_archives(spark, new, warehouse, tables.scan_discharge(spark, root, "hourly"))
+    for name, end in ends.items():  # what came before the append was checked then
+        if end is not None:
+            verify_archive(series_since(spark, root, warehouse, name, end.date().isoformat()), end, name,
+                           os.path.join(warehouse, "_verify", f"{name}_missing"))
     return new.count()
 
 
+def _quarantine_late(spark: SparkSession, late: DataFrame, warehouse: str) -> None:
+    """Keep late rows apart. Rows that an earlier call appended are not late, though the archive now ends after them."""
+    first = late.agg(F.min("time").cast("date").cast("string")).first()[0]
+    if first is not None:
+        appended = appended_series(spark, warehouse, "hourly", first).select("river_id", "time")
+        sinks.merge_partitions(late.join(appended, ["river_id", "time"], "left_anti"), os.path.join(warehouse, "late"),
+                               schemas.ROUTED, ["batch"], ["river_id", "time"])
+
+
 def verify_archive(series: DataFrame, since, name: str, report_dir: str | None = None) -> int:
     """Check the archive after an append: one constant time step, no missing value since ``since``.
 
@@ -230,7 +260,7 @@ def append_to_archives(spark: SparkSession, new_hourly: DataFrame, warehouse: st
     first = rows.agg(F.min("day")).first()[0]
     if first is None:
         return {"hourly": hourly_path, "daily": daily_path}
-    series = schemas.with_field(schemas.SERIES, "day", T.DateType())
+    series = SERIES_BY_DAY
     sinks.merge_partitions(rows, hourly_path, series, ["day"], ["river_id", "time"])
     before = archive.filter(F.col("time") >= F.lit(first.isoformat()).cast("timestamp")).withColumn("day", F.to_date("time"))
     hours = sinks.read_or_empty(spark, hourly_path, series).unionByName(before.select(*series.fieldNames()))

@@ -22,7 +22,6 @@ from riverflow.session import materialize, prepare, scratch_path
 from riverflow.sources import sinks, tables
 
 RUNOFF = schemas.TABLES["runoff"]
-SERIES_BY_DAY = schemas.with_field(schemas.SERIES, "day", T.DateType())
 STATE_BY_LABEL = schemas.with_field(schemas.STATE, "state_label", T.StringType())
 CHANGES = "river_id long, time timestamp, old_q double, q double"
 HOUR = 3600
@@ -64,9 +63,10 @@ def reroute_revised(spark: SparkSession, root: str, warehouse: str, delivery: Da
     before = current_runoff(spark, root, warehouse, landed)
     delivery = materialize(delivery.select(*RUNOFF.fieldNames()), "revised-delivery")
     hourly_path, daily_path = os.path.join(warehouse, "hourly"), os.path.join(warehouse, "daily")
-    end = routing_jobs.latest_epoch(archive_jobs.appended_series(spark, warehouse, "hourly"))
-    if end is None:
+    last_day = sinks.latest_partition(spark, hourly_path, "day")
+    if last_day is None:
         raise ValidationError("nothing was archived yet, so there is nothing to correct")
+    end = routing_jobs.latest_epoch(archive_jobs.appended_series(spark, warehouse, "hourly", last_day))
     until = F.timestamp_seconds(F.lit(end))
     old_batches = before.join(F.broadcast(delivery.select("batch").distinct()), "batch", "left_semi")
     changed = materialize(changed_cells(old_batches, delivery).filter(F.col("valid_time") <= until), "changed-cells")
@@ -83,7 +83,7 @@ def reroute_revised(spark: SparkSession, root: str, warehouse: str, delivery: Da
     regions = changed.join(weights, ["latitude", "longitude"]).select("vpu").distinct()
     regions = materialize(regions, "revised-regions")
     todo = net.join(regions, "vpu", "left_semi")
-    archived = sinks.read_or_empty(spark, hourly_path, SERIES_BY_DAY).filter(F.col("day") >= F.to_date(start))
+    archived = sinks.read_or_empty(spark, hourly_path, archive_jobs.SERIES_BY_DAY).filter(F.col("day") >= F.to_date(start))
     today = F.col("time").between(F.date_trunc("day", start), start)
     # At most a day of hours; written, as the files they are read from will be replaced.
     recent = materialize(archived.select("river_id", "time", "q").unionByName(given).filter(today), "hours-before-revision")
@@ -98,13 +98,13 @@ def reroute_revised(spark: SparkSession, root: str, warehouse: str, delivery: Da
 
     # Replace what was derived from those hours, each table by whole partitions.
     def days() -> DataFrame:
-        return sinks.read_or_empty(spark, daily_path, SERIES_BY_DAY).filter(F.col("day") >= F.to_date(since))
+        return sinks.read_or_empty(spark, daily_path, archive_jobs.SERIES_BY_DAY).filter(F.col("day") >= F.to_date(since))
 
     old_days = materialize(days().select("river_id", "time", F.col("q").alias("old_q")), "days-before-revision")
-    sinks.replace_rows(flows.withColumn("day", F.to_date("time")), hourly_path, SERIES_BY_DAY, ["day"], ["river_id", "time"])
+    sinks.replace_rows(flows.withColumn("day", F.to_date("time")), hourly_path, archive_jobs.SERIES_BY_DAY, ["day"], ["river_id", "time"])
     hours = recent.unionByName(flows).filter(F.col("time") >= F.date_trunc("day", since))
     means = rollups.daily_mean(hours.join(todo.select("river_id"), "river_id", "left_semi"))
-    sinks.replace_rows(means.withColumn("day", F.to_date("time")), daily_path, SERIES_BY_DAY, ["day"], ["river_id", "time"])
+    sinks.replace_rows(means.withColumn("day", F.to_date("time")), daily_path, archive_jobs.SERIES_BY_DAY, ["day"], ["river_id", "time"])
     _replace_routing(spark, root, warehouse, flows, runoff, todo, since)
     _replace_months(spark, root, warehouse, since)
     sinks.write_partitions(delivery, os.path.join(warehouse, "revised_runoff"), ["batch"])

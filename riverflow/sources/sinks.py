@@ -77,6 +77,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def latest_partition(spark: SparkSession, path: str, column: str) -> str | None:
+    """The largest value among the folders ``column=value`` of a table, without reading it."""
+    if not exists(spark, path):
+        return None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    names = [f.getPath().getName() for f in files]
+    return max((name.partition("=")[2] for name in names if name.startswith(f"{column}=")), default=None)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path)

@@ -129,3 +129,13 @@ def test_successive_runs_equal_one_run_over_all_runoff(spark, sf0001, tmp_dir):
     end = got.agg({"time": "min"}).first()[0]
     expected = archive_jobs.appended_series(spark, whole, "hourly").filter(archive_jobs.F.col("time") >= end)
     assert got.count() > 0 and diff(got.collect(), expected.collect()) is None
+
+
+def test_later_runs_read_only_the_end_of_the_archive(spark, sf0001, tmp_dir):
+    archive_jobs.append_discharge(spark, sf0001, tmp_dir)
+    whole = tables.scan_discharge(spark, sf0001, "hourly").unionByName(archive_jobs.appended_series(spark, tmp_dir, "hourly"))
+    tail = archive_jobs.archive_tail(spark, sf0001, tmp_dir)
+    assert routing_jobs.latest_epoch(tail) == routing_jobs.latest_epoch(whole)
+    assert tail.select("river_id").distinct().count() == whole.select("river_id").distinct().count()
+    days = {os.path.basename(os.path.dirname(f)) for f in tail.inputFiles() if f.startswith(f"file://{tmp_dir}")}
+    assert tail.select("time").distinct().count() == 24 and days
