@@ -33,6 +33,7 @@ SLICE = 4_000_000
 SHARD, PART = 2_000_000, 2_000_000
 #: Keys and ids of consecutive words or word pairs; 0 is a gap.
 Sequences = Iterator[tuple[np.ndarray, np.ndarray]]
+Reader = Callable[[Iterator[pa.RecordBatch]], Sequences]
 FILTERS = "size int, part long, filter binary"
 _PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _LOWER = np.where(_PIECE_ENDS, 10, np.arange(256) + 32 * np.isin(np.arange(256), np.arange(65, 91))).astype(np.uint8)
@@ -84,29 +85,26 @@ def _write(sequences: Sequences) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays], ["keys", "ids"])
 
 
-def look_up(rows: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Sequences], dictionary: DataFrame,
-            write: Callable[[Sequences], Iterator[pa.RecordBatch]] = _write, schema: str = "keys binary, ids binary") -> DataFrame:
-    """What ``write`` makes of the sequences that ``read`` finds in ``rows``, once every key has its id in ``dictionary``.
+def numbered(rows: DataFrame, read: Reader, dictionary: DataFrame) -> tuple[DataFrame, Reader]:
+    """Rows and a reader that gives every key of their sequences its id in ``dictionary``, and other keys 0.
 
-    ``dictionary`` (key, id) has ids from 1 on in the order of keys; other keys get 0.
+    ``read`` finds the sequences in ``rows``. ``dictionary`` (key, id) has ids from 1 on in the order of keys. With one
+    slice these are the rows that were given, so nothing is stored; each further slice stores the sequences once.
     """
     size = dictionary.count()
     for start in range(0, max(size, 1), SLICE):
         part = dictionary.where((F.col("id") > start) & (F.col("id") <= start + SLICE)).select("key").toArrow()
         known = np.r_[np.sort(part["key"].to_numpy()), np.iinfo(np.int64).max]
-        last = start + SLICE >= size
 
-        def run(batches: Iterator[pa.RecordBatch], read=read, known=known, start=start, last=last) -> Iterator[pa.RecordBatch]:
-            def found() -> Sequences:
-                for keys, ids in read(batches):
-                    at = np.searchsorted(known[:-1], keys)
-                    yield keys, np.where(known[at] == keys, at + start + 1, ids).astype(np.int32)
-            return (write if last else _write)(found())
+        def found(batches: Iterator[pa.RecordBatch], read=read, known=known, start=start) -> Sequences:
+            for keys, ids in read(batches):
+                at = np.searchsorted(known[:-1], keys)
+                yield keys, np.where(known[at] == keys, at + start + 1, ids).astype(np.int32)
 
-        rows = rows.mapInArrow(run, schema if last else "keys binary, ids binary")
-        if not last:
-            rows, read = materialize(rows, "numbered-sequences"), _read
-    return rows
+        if start + SLICE >= size:
+            return rows, found
+        stored = rows.mapInArrow(lambda batches, found=found: _write(found(batches)), "keys binary, ids binary")
+        rows, read = materialize(stored, "numbered-sequences"), _read
 
 
 def shards(packings: dict[int, Callable[[np.ndarray, np.ndarray], np.ndarray]], width: int,
@@ -162,17 +160,18 @@ def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     size, tokens = known.count(), totals.agg(F.sum("n")).first()[0] or 0
     word_bits, part_bits = size.bit_length(), max(0, int(tokens // PART).bit_length())
 
-    def pairs(sequences: Sequences) -> Iterator[pa.RecordBatch]:
-        for _, ids in sequences:
+    texts, read_words = numbered(texts, _read_words, known)
+
+    def read_pairs(batches: Iterator[pa.RecordBatch]) -> Sequences:
+        for _, ids in read_words(batches):
             left, right = ids[:-1].astype(np.int64), ids[1:]
             keys = np.where((left > 0) & (right > 0), left << word_bits | right, 0)
-            yield from _write([(keys, np.zeros(len(keys), np.int32))])
+            yield keys, np.zeros(len(keys), np.int32)
 
-    sequences = materialize(look_up(texts, _read_words, known, pairs), "word-pairs")
     width = max(1, 2 * word_bits)
     part_bits = min(part_bits, width)
     count_pairs = shards({2: lambda keys, _: keys[keys > 0]}, width, part_bits)
-    filters = sequences.mapInArrow(lambda batches: count_pairs(_read(batches)), FILTERS)
+    filters = texts.mapInArrow(lambda batches: count_pairs(read_pairs(batches)), FILTERS)
     two = _numbered(merged(filters, width, part_bits).select("key", "a"))
     pair_bits = two.count().bit_length()
 
@@ -186,7 +185,9 @@ def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     width = max(1, pair_bits + max(word_bits, pair_bits))
     part_bits = min(part_bits, width)
-    filters = look_up(sequences, _read, two, shards({3: three, 4: four}, width, part_bits), FILTERS)
+    texts, read_numbered = numbered(texts, read_pairs, two)
+    count_longer = shards({3: three, 4: four}, width, part_bits)
+    filters = texts.mapInArrow(lambda batches: count_longer(read_numbered(batches)), FILTERS)
     longer = materialize(merged(filters, width, part_bits), "long-phrases")
 
     def spelt(rows: DataFrame, bits: int, left: DataFrame, right: DataFrame) -> DataFrame:
