@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck
-from riverflow.plans import archive_jobs, check_jobs, planning_jobs, raster_jobs, routing_jobs, status_jobs, yearly_jobs
+from riverflow.plans import archive_jobs, check_jobs, monthly_jobs, planning_jobs, raster_jobs, routing_jobs, status_jobs, yearly_jobs
 from riverflow.plans.oracles import ORACLES
 from riverflow.streaming import jobs as stream_jobs
 
-MODULES = [archive_jobs, check_jobs, planning_jobs, raster_jobs, routing_jobs, status_jobs, stream_jobs, yearly_jobs]
+MODULES = [archive_jobs, check_jobs, monthly_jobs, planning_jobs, raster_jobs, routing_jobs, status_jobs, stream_jobs, yearly_jobs]
 
 
 def job(name: str):
@@ -29,7 +29,7 @@ def test_matches_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["basin_status", "build_thresholds", "append_discharge", "late_rows",
                                   "check_duplicate_keys", "basin_link_gaps", "reach_status", "daily_vs_hourly",
-                                  "reach_flow_trends", "wet_month_return_levels"])
+                                  "reach_flow_trends", "wet_month_return_levels", "basin_water_budget"])
 def test_matches_sql_on_odd_rows(spark, data_dir, name):
     folder = f"{data_dir}/odd"
     rows = job(name)(spark, folder).collect()
