@@ -18,6 +18,8 @@ from riverflow.session import materialize
 
 #: Reach ids in one block of the by-reach layout.
 REACH_BLOCK = 1_000_000
+#: Years in one span of the by-reach layout; a span is named by its first year.
+SPAN_YEARS = 10
 
 PROGRESS = T.StructType([
     T.StructField("done", T.BooleanType()),
@@ -118,24 +120,26 @@ def month_label(col: str = "time") -> F.Column:
 def write_series_layout(monthly: DataFrame, path: str, scratch: str) -> None:
     """Monthly archive laid out for reading one reach's long history.
 
-    Partitioned by blocks of REACH_BLOCK reach ids, and sorted by reach and month, so a reach's whole
-    history is contiguous in one block and Parquet row-group statistics prune the rest of it. New months
-    touch every block that has reaches in them: stored rows (less the months being written) are merged with
-    the new ones, written to ``scratch`` first (a folder cannot be overwritten while it is read), then
-    replace the blocks.
+    Partitioned by blocks of REACH_BLOCK reach ids and spans of SPAN_YEARS years, and sorted by reach and month, so a
+    reach's history lies in a few contiguous pieces and Parquet row-group statistics prune the rest of each block. New
+    months rewrite only the spans that they fall in: stored rows of these (less the months being written) are merged with
+    the new ones, written to ``scratch`` first (a folder cannot be overwritten while it is read), then replace them.
     """
     spark = monthly.sparkSession
-    new = monthly.select("river_id", "month", "q").withColumn("block", F.floor(F.col("river_id") / REACH_BLOCK).cast("int"))
+    part = ["block", "span"]
+    new = monthly.select("river_id", "month", "q").withColumns({
+        "block": F.floor(F.col("river_id") / REACH_BLOCK).cast("int"),
+        "span": (F.floor(F.year("month") / SPAN_YEARS) * SPAN_YEARS).cast("int")})
     merged = new
     if exists(spark, path):
         stored = (
-            spark.read.parquet(path).select("river_id", "month", "q", "block")
-            .join(new.select("block").distinct(), "block", "left_semi")
+            spark.read.parquet(path).select(*new.columns)
+            .join(new.select(*part).distinct(), part, "left_semi")
             .join(new.select("block", "month").distinct(), ["block", "month"], "left_anti")
         )
-        merged = new.unionByName(stored.select(*new.columns))
+        merged = new.unionByName(stored)
     merged.write.mode("errorifexists").parquet(scratch)
-    write_partitions(spark.read.parquet(scratch), path, ["block"], ["river_id", "month"])
+    write_partitions(spark.read.parquet(scratch), path, part, ["river_id", "month"])
 
 
 def write_snapshot_layout(monthly: DataFrame, path: str) -> None:

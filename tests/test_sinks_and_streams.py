@@ -24,6 +24,24 @@ def test_monthly_layouts_round_trip(spark, sf0001, tmp_dir):
     assert blocks.where("n > 1").isEmpty()
 
 
+def test_new_months_rewrite_only_their_span(spark, tmp_dir):
+    def rows(start, end, q):
+        return spark.sql(f"select id as river_id, month, {q}D as q from range(900000, 1100000, 50000), "
+                         f"(select explode(sequence(date'{start}', date'{end}', interval 1 month)) as month)")
+
+    def files(span):
+        return {os.path.join(folder, f) for folder, _dirs, names in os.walk(path) for f in names
+                if f"span={span}" in folder and f.endswith(".parquet")}
+
+    path = os.path.join(tmp_dir, "series")
+    sinks.write_series_layout(rows("1995-01-01", "2012-06-01", 1), path, os.path.join(tmp_dir, "first"))
+    old, last = files(1990) | files(2000), files(2010)
+    sinks.write_series_layout(rows("2012-06-01", "2012-07-01", 2), path, os.path.join(tmp_dir, "second"))
+    assert old and files(1990) | files(2000) == old and not files(2010) & last
+    want = rows("1995-01-01", "2012-05-01", 1).unionByName(rows("2012-06-01", "2012-07-01", 2)).collect()
+    assert diff(spark.read.parquet(path).select("river_id", "month", "q").collect(), want) is None
+
+
 def test_monthly_update_writes_each_layout_once(spark, sf0001, tmp_dir):
     first = archive_jobs.update_monthly_archive(spark, sf0001, tmp_dir).collect()
     again = archive_jobs.update_monthly_archive(spark, sf0001, tmp_dir).collect()
