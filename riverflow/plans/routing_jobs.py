@@ -174,14 +174,17 @@ def route_runoff_frames(spark: SparkSession, runoff: DataFrame, weights: DataFra
         raise ValidationError(f"regions lack routing inputs: {[(r.vpu, r.missing) for r in problems]}")
     steps = (last - first) // step + 1
     reaches = materialize(routing_reaches(net, states, start_ts, max_reaches), "routing-reaches")
-    # The runoff of a cell is packed once for all reaches that it feeds.
+    return routing.route(reaches, packed_inflow(runoff, weights, reaches, first, steps, step), first, steps, step, reaches_written=True)
+
+
+def packed_inflow(runoff: DataFrame, weights: DataFrame, reaches: DataFrame, first: int, steps: int, step: int) -> DataFrame:
+    """Inflow of each reach and cell as arrays; the runoff of a cell is packed once for all reaches that it feeds."""
     cells = routing.pack_series(runoff, ["latitude", "longitude"], "ro", first, steps, step, time="valid_time")
-    inflow = (
+    return (
         weights.select("river_id", "latitude", "longitude", (F.coalesce("area_m2", F.lit(0.0)) / step).alias("factor"))
         .join(reaches.select("river_id", "unit", "band"), "river_id")
         .join(cells, ["latitude", "longitude"])
     )
-    return routing.route(reaches, inflow, first, steps, step, reaches_written=True)
 
 
 def latest_epoch(df: DataFrame, col: str = "time") -> int | None:
