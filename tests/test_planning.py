@@ -96,3 +96,14 @@ def test_times_do_not_depend_on_the_machines_zone(spark, sf0001, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_trimming_leaves_the_rows_of_a_batch_spread(spark):
+    hours = spark.range(0, 480, 1, 8).select(F.lit("one").alias("batch"), F.timestamp_seconds(F.col("id") * 3600).alias("valid_time"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large
+    try:
+        kept = planning.trim_partial_days(hours).withColumn("task", F.spark_partition_id())
+        assert kept.count() == 480 and kept.select("task").distinct().count() == 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
