@@ -144,9 +144,9 @@ def append_plan(routed: DataFrame, hourly: DataFrame, network: DataFrame) -> Dat
         .agg(F.min("q").alias("q"), F.max("q").alias("_hi"), F.count("q").alias("_values"),
              F.sum(F.col("q").isNull().cast("int")).alias("_nulls"))
     )
-    keyed = materialize(keyed, "append-new-rows")
     conflict = (F.col("q") != F.col("_hi")) | ((F.col("_values") > 0) & (F.col("_nulls") > 0))
-    conflicts = keyed.filter(conflict).limit(10).collect()
+    keyed = materialize(keyed.select("river_id", "time", "q", conflict.alias("_conflict")), "append-new-rows")
+    conflicts = keyed.filter("_conflict").limit(10).collect()
     if conflicts:
         raise ValidationError(f"conflicting routed values: {[(r.river_id, r.time) for r in conflicts]}")
     new = keyed.select("river_id", "time", "q")
@@ -263,7 +263,7 @@ def append_to_archives(spark: SparkSession, new_hourly: DataFrame, warehouse: st
     series = SERIES_BY_DAY
     sinks.merge_partitions(rows, hourly_path, series, ["day"], ["river_id", "time"])
     before = archive.filter(F.col("time") >= F.lit(first.isoformat()).cast("timestamp")).withColumn("day", F.to_date("time"))
-    hours = sinks.read_or_empty(spark, hourly_path, series).unionByName(before.select(*series.fieldNames()))
-    daily = rollups.daily_mean(hours.join(rows.select("day").distinct(), "day", "left_semi"))
+    hours = sinks.same_partitions(rows, hourly_path, series, ["day"]).unionByName(before.select(*series.fieldNames()))
+    daily = rollups.daily_mean(hours.join(F.broadcast(rows.select("day").distinct()), "day", "left_semi"))
     sinks.write_partitions(daily.withColumn("day", F.to_date("time")), daily_path, ["day"], ["river_id"])
     return {"hourly": hourly_path, "daily": daily_path}

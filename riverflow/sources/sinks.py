@@ -28,13 +28,21 @@ PROGRESS = T.StructType([
 ])
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str] | None = None) -> None:
-    """Write ``df`` below ``path``, replacing only the partitions it holds rows for."""
+def write_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str] | None = None,
+                     once: bool = False) -> None:
+    """Write ``df`` below ``path``, replacing only the partitions it holds rows for; with ``once``, equal rows once.
+
+    ``df`` may read from ``path`` itself: the old files go only when all new ones are written.
+    """
     out = df
     if sort_cols:
         # Range partitioning on (partition, sort) keys spreads one large partition value over many
         # tasks, each writing a contiguous sorted slice, instead of one task per value.
-        out = out.repartitionByRange(*partition_cols, *sort_cols).sortWithinPartitions(*partition_cols, *sort_cols)
+        out = out.repartitionByRange(*partition_cols, *sort_cols)
+    if once:  # equal rows have met by now, so this takes no other shuffle
+        out = out.distinct()
+    if sort_cols:
+        out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -49,11 +57,27 @@ def merge_partitions(df: DataFrame, path: str, schema: T.StructType, partition_c
     The rows of a partition may so arrive in parts, and a repeated call changes nothing. Only partitions
     that ``df`` has rows for are read and written again.
     """
-    spark = df.sparkSession
-    new = materialize(df.select(*schema.fieldNames()), "arrived-rows")
-    stored = read_or_empty(spark, path, schema).join(new.select(*partition_cols).distinct(), partition_cols, "left_semi")
-    merged = materialize(new.unionByName(stored.select(*schema.fieldNames())).distinct(), "merged-partitions")
-    write_partitions(merged, path, partition_cols, sort_cols)
+    new = df.select(*schema.fieldNames())
+    stored = same_partitions(new, path, schema, partition_cols)
+    write_partitions(new.unionByName(stored), path, partition_cols, sort_cols, once=True)
+
+
+def same_partitions(new: DataFrame, path: str, schema: T.StructType, partition_cols: list[str]) -> DataFrame:
+    """The rows stored in those partitions of ``path`` that ``new`` has rows for; no other partition is read.
+
+    The values of the partition columns are brought to the driver: there is a folder for each.
+    """
+    spark = new.sparkSession
+    stored = read_or_empty(spark, path, schema).select(*schema.fieldNames())
+    if not exists(spark, path):
+        return stored
+    keys = new.select(*partition_cols).distinct().collect()
+    for col in partition_cols:
+        stored = stored.filter(F.col(col).isin(list({key[col] for key in keys})))
+    if len(partition_cols) == 1:
+        return stored
+    pairs = spark.createDataFrame(keys, T.StructType([schema[col] for col in partition_cols]))
+    return stored.join(F.broadcast(pairs), partition_cols, "left_semi").select(*schema.fieldNames())
 
 
 def replace_rows(df: DataFrame, path: str, schema: T.StructType, partition_cols: list[str], keys: list[str]) -> None:
@@ -62,13 +86,8 @@ def replace_rows(df: DataFrame, path: str, schema: T.StructType, partition_cols:
     Only partitions that ``df`` has rows for are read and written again, so a repeated call changes nothing.
     """
     new = materialize(df.select(*schema.fieldNames()), "corrected-rows")
-    stored = (
-        read_or_empty(df.sparkSession, path, schema).select(*schema.fieldNames())
-        .join(new.select(*partition_cols).distinct(), partition_cols, "left_semi")
-        .join(new.select(*keys), keys, "left_anti")
-    )
-    merged = materialize(new.unionByName(stored), "corrected-partitions")
-    write_partitions(merged, path, partition_cols, keys)
+    stored = same_partitions(new, path, schema, partition_cols).join(new.select(*keys), keys, "left_anti")
+    write_partitions(new.unionByName(stored.select(*schema.fieldNames())), path, partition_cols, keys)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -92,7 +111,7 @@ def latest_partition(spark: SparkSession, path: str, column: str) -> str | None:
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema).filter(F.lit(False))  # so that plans drop what joins with it
 
 
 def progress_path(root: str) -> str:

@@ -139,6 +139,25 @@ def stream_route_batches(spark: SparkSession, root: str, sink: str | None = None
 
 # -- append ----------------------------------------------------------------------------------------
 
+def complete_batches(waiting: DataFrame, regions: DataFrame) -> DataFrame:
+    """Batches of which every region has arrived."""
+    n_regions = regions.agg(F.count(F.lit(1))).scalar()
+    return (
+        waiting.select("batch", "vpu").distinct().join(regions, "vpu")
+        .groupBy("batch").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == n_regions)
+        .select("batch")
+    )
+
+
+def rows_of(series: DataFrame, groups: DataFrame, col: str) -> DataFrame:
+    """The rows of ``series`` in the given batches or days.
+
+    These are few, and each has rows for all reaches, so the groups go to the rows: by ``col``, all rows of a group
+    would come to one task.
+    """
+    return series.join(F.broadcast(groups), col, "left_semi")
+
+
 def _append_complete_batches(spark: SparkSession, root: str):
     net = tables.scan_network(spark, root)
     hourly = tables.scan_discharge(spark, root, "hourly")
@@ -153,18 +172,14 @@ def _append_complete_batches(spark: SparkSession, root: str):
         appended = _read(spark, os.path.join(sink, "hourly"), schemas.with_field(schemas.SERIES, "day", T.DateType())).select("river_id", "time", "q")
         waiting = _read(spark, staged_path, schemas.ROUTED).filter(~F.col("batch").isin(done)).join(
             appended.select("river_id", "time"), ["river_id", "time"], "left_anti")
-        n_regions = regions.agg(F.count(F.lit(1))).scalar()
-        complete = (
-            waiting.select("batch", "vpu").distinct().join(regions, "vpu")
-            .groupBy("batch").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == n_regions)
-            .select("batch")
-        )
-        ready = waiting.join(complete, "batch", "left_semi")
-        if ready.isEmpty():
+        complete = materialize(complete_batches(waiting, regions), "complete-batches")
+        if complete.isEmpty():
             return
+        ready = rows_of(waiting, complete, "batch")
         archive = hourly.unionByName(appended)
+        end = planning.latest(archive)
         new = archive_jobs.append_plan(ready, archive, net)
-        late = ready.join(new.select("river_id", "time"), ["river_id", "time"], "left_anti")
+        late = ready.filter(~F.coalesce(F.col("time") > end, F.lit(False)))
         sinks.write_partitions(late, os.path.join(sink, "late"), ["batch"])
         archive_jobs.append_to_archives(spark, new, sink, hourly)
         sinks.record_progress(spark, sink, "appended", complete, "batch")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compare import diff
+from riverflow import schemas
 from riverflow.plans import archive_jobs, raster_jobs, routing_jobs, status_jobs
 from riverflow.sources import sinks, tables
 from riverflow.streaming import jobs as stream_jobs
@@ -161,3 +163,24 @@ def test_stream_sees_a_file_added_to_a_folder_and_days_in_parts(spark, sf0001, t
     routed.filter(~first).write.mode("append").parquet(os.path.join(root, "routed.parquet"))
     got = stream_jobs.stream_daily_rollup(spark, root, sink)
     assert got.count() == 2 * tables.scan_network(spark, sf0001).count()
+
+
+def test_rows_of_a_batch_are_not_gathered_in_one_task(spark, sf0001, tmp_dir, monkeypatch):
+    """A batch has rows for all reaches, so joins by batch or day must leave its rows where they are."""
+    plans = []
+    write = sinks.write_partitions
+    monkeypatch.setattr(sinks, "write_partitions", lambda df, *a, **k: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or write(df, *a, **k))
+    stream_jobs.stream_append_discharge(spark, sf0001, tmp_dir)
+    joins = [line for plan in plans for line in plan.splitlines() if "Join LeftSemi" in line]
+    assert joins and all("strategy=broadcast" in line for line in joins)
+
+
+def test_merged_rows_replace_the_files_they_were_read_from(spark, tmp_dir):
+    schema = schemas.with_field(schemas.SERIES, "day", T.DateType())
+    rows = spark.range(0, 96, 1, 4).select(F.lit(1).cast("long").alias("river_id"), F.timestamp_seconds(F.col("id") * 3600).alias("time"),
+                                           F.col("id").cast("double").alias("q")).withColumn("day", F.to_date("time"))
+    path = os.path.join(tmp_dir, "series")
+    for part in (rows.filter("q < 30"), rows.filter("q >= 20"), rows.filter("q < 50")):
+        sinks.merge_partitions(part, path, schema, ["day"], ["river_id", "time"])
+    assert diff(sinks.read_or_empty(spark, path, schema).select(*schema.fieldNames()).collect(), rows.select(*schema.fieldNames()).collect()) is None
