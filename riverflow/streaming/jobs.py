@@ -205,21 +205,23 @@ def _close_days(spark: SparkSession, root: str):
 
     def handle(df: DataFrame, sink: str) -> None:
         staged_path = os.path.join(sink, "staged")
-        fresh = tables.normalize_flow(df).filter(F.col("time") > end).select("river_id", "time", "q").distinct()
+        fresh = tables.normalize_flow(df).filter(F.col("time") > end).select("river_id", "time", "q")
         fresh = fresh.join(reaches, "river_id", "left_semi")
         sinks.merge_partitions(fresh.withColumn("day", F.to_date("time")), staged_path, series, ["day"], ["river_id", "time"])
         done = _done(spark, sink, "days")
         staged = (
             _read(spark, staged_path, series)
             .filter(~F.col("day").cast("string").isin(done))
-            .select("river_id", "time", "q").distinct()
-            .withColumn("day", F.to_date("time"))
+            .select("river_id", "time", "q", "day")
         )
-        whole = staged.groupBy("day", "river_id").agg(F.count_distinct("time").alias("_h")).filter(F.col("_h") == 24)
+        # One bit for each hour, so that the rows of a reach and day are counted before they are moved.
+        hours = F.bit_or(F.when(F.col("time") == F.date_trunc("hour", "time"), F.expr("shiftleft(1, hour(time))")))
+        whole = staged.groupBy("day", "river_id").agg(hours.alias("_h")).filter(F.col("_h") == 2**24 - 1)
         full = whole.groupBy("day").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == n_reaches).select("day")
-        closing = staged.join(full, "day", "left_semi")
-        if closing.isEmpty():
+        full = materialize(full, "full-days")
+        if full.isEmpty():
             return
+        closing = rows_of(staged, full, "day")
         means = rollups.daily_mean(closing.drop("day"))
         sinks.write_partitions(means.withColumn("day", F.to_date("time")), os.path.join(sink, "daily"), ["day"], ["river_id"])
         sinks.record_progress(spark, sink, "days", full, "day")

@@ -184,3 +184,18 @@ def test_merged_rows_replace_the_files_they_were_read_from(spark, tmp_dir):
     for part in (rows.filter("q < 30"), rows.filter("q >= 20"), rows.filter("q < 50")):
         sinks.merge_partitions(part, path, schema, ["day"], ["river_id", "time"])
     assert diff(sinks.read_or_empty(spark, path, schema).select(*schema.fieldNames()).collect(), rows.select(*schema.fieldNames()).collect()) is None
+
+
+def test_a_day_needs_each_of_its_24_hours(spark, sf0001, tmp_dir):
+    def hours(day, skipped=None):
+        return spark.range(24).filter(F.col("id") != F.lit(-1 if skipped is None else skipped)).select(
+            F.lit(5).cast("long").alias("river_id"), F.timestamp_seconds(F.unix_seconds(F.lit(day).cast("timestamp")) + F.col("id") * 3600).alias("time"),
+            F.col("id").cast("double").alias("q"))
+
+    half = hours("2026-02-02", 7).unionByName(hours("2026-02-02").filter("q = 6").withColumn("time", F.col("time") + F.expr("interval 30 minutes")))
+    routed = hours("2026-02-01").unionByName(half).select(F.lit(1).alias("vpu"), F.lit("b").alias("batch"), "river_id", "time", "q")
+    root = os.path.join(tmp_dir, "tables")
+    os.mkdir(root)
+    _copy_tables(spark, sf0001, root, hourly=hours("2026-01-31"), routed=routed)
+    got = stream_jobs.stream_daily_rollup(spark, root, os.path.join(tmp_dir, "sink")).collect()
+    assert [(str(r.time.date()), r.q) for r in got] == [("2026-02-01", 11.5)]
