@@ -101,26 +101,31 @@ def reroute_revised(spark: SparkSession, root: str, warehouse: str, delivery: Da
         return sinks.read_or_empty(spark, daily_path, archive_jobs.SERIES_BY_DAY).filter(F.col("day") >= F.to_date(since))
 
     old_days = materialize(days().select("river_id", "time", F.col("q").alias("old_q")), "days-before-revision")
-    sinks.replace_rows(flows.withColumn("day", F.to_date("time")), hourly_path, archive_jobs.SERIES_BY_DAY, ["day"], ["river_id", "time"])
-    hours = recent.unionByName(flows).filter(F.col("time") >= F.date_trunc("day", since))
+    def stays(stored: DataFrame) -> DataFrame:
+        """Every hour from the first change on was routed again, for all reaches of the regions concerned."""
+        later = stored.filter(F.col("time") >= since).join(todo.select("river_id"), "river_id", "left_anti")
+        return stored.filter(F.col("time") < since).unionByName(later)
+
+    sinks.replace_rows(flows.withColumn("day", F.to_date("time")), hourly_path, archive_jobs.SERIES_BY_DAY, ["day"],
+                       ["river_id", "time"], stays)
+    hours = recent.unionByName(flows.drop("vpu")).filter(F.col("time") >= F.date_trunc("day", since))
     means = rollups.daily_mean(hours.join(todo.select("river_id"), "river_id", "left_semi"))
     sinks.replace_rows(means.withColumn("day", F.to_date("time")), daily_path, archive_jobs.SERIES_BY_DAY, ["day"], ["river_id", "time"])
-    _replace_routing(spark, root, warehouse, flows, runoff, todo, since)
+    _replace_routing(spark, root, warehouse, flows, runoff, since)
     _replace_months(spark, root, warehouse, since)
     sinks.write_partitions(delivery, os.path.join(warehouse, "revised_runoff"), ["batch"])
     return days().select("river_id", "time", "q").join(old_days, ["river_id", "time"]).select("river_id", "time", "old_q", "q")
 
 
-def _replace_routing(spark: SparkSession, root: str, warehouse: str, flows: DataFrame, runoff: DataFrame, net: DataFrame,
+def _replace_routing(spark: SparkSession, root: str, warehouse: str, flows: DataFrame, runoff: DataFrame,
                      since: Column) -> None:
     """Replace routed output, and the routing states and forecast initial conditions from ``since`` on."""
-    batches = runoff.select("batch", F.col("valid_time").alias("time")).distinct()
-    routed = flows.join(batches, "time").join(net.select("river_id", "vpu"), "river_id")
-    sinks.replace_rows(routed, os.path.join(warehouse, "routed"), schemas.ROUTED, ["batch", "vpu"], ["river_id", "time"])
+    sinks.replace_rows(routing_jobs.with_batch(flows, runoff), os.path.join(warehouse, "routed"), schemas.ROUTED, ["batch", "vpu"],
+                       ["river_id", "time"], lambda stored: stored.filter(F.col("time") < since))
     state_path = os.path.join(warehouse, "final_states")
     stored = sinks.read_or_empty(spark, state_path, STATE_BY_LABEL).filter(F.col("state_time") >= since)
     times = [row.t for row in stored.select(F.unix_seconds("state_time").alias("t")).distinct().collect()]  # one per run since
-    states = stored.drop("q").join(flows.withColumnRenamed("time", "state_time"), ["river_id", "state_time"])
+    states = stored.drop("q").join(flows.drop("vpu").withColumnRenamed("time", "state_time"), ["river_id", "state_time"])
     sinks.replace_rows(states, state_path, STATE_BY_LABEL, ["state_label", "vpu"], ["river_id", "state_time"])
     every = weekly.routing_states(spark, root, warehouse)
     for time in times:

@@ -151,3 +151,12 @@ def test_result_does_not_depend_on_partitioning(spark, sf0001):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few.river_id.tolist() == many.river_id.tolist()
     assert few.q.to_numpy() == pytest.approx(many.q.to_numpy(), rel=1e-12, abs=1e-12)
+
+
+def test_links_between_large_reach_ids_hold(spark):
+    top = 2**53  # from here on a floating-point number can't tell neighbouring ids apart
+    reaches = spark.createDataFrame(
+        [(top + 1, top + 3, 1, 0, 1, 0.0, 0.0, 0.0, 8.0), (top + 3, None, 1, 0, 0, 0.0, 1.0, 0.0, 0.0)],
+        "river_id long, ds_river_id long, unit long, band int, depth int, c1 double, c2 double, c3 double, q0 double")
+    inflow = spark.createDataFrame([], "river_id long, time timestamp, inflow double")
+    assert {r.river_id: r.q for r in routing.route(reaches, inflow, T0, 1).collect()} == {top + 1: 0.0, top + 3: 8.0}
