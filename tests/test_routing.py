@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,3 +162,30 @@ def test_links_between_large_reach_ids_hold(spark):
         "river_id long, ds_river_id long, unit long, band int, depth int, c1 double, c2 double, c3 double, q0 double")
     inflow = spark.createDataFrame([], "river_id long, time timestamp, inflow double")
     assert {r.river_id: r.q for r in routing.route(reaches, inflow, T0, 1).collect()} == {top + 1: 0.0, top + 3: 8.0}
+
+
+def test_routing_a_unit_holds_little_more_than_its_flow():
+    n, steps = 400, 960
+    ids = np.arange(n)
+    net = pa.table({
+        "river_id": ids, "vpu": pa.nulls(n, pa.int32()), "slice": pa.array(np.zeros(n, "int32")), "ds_river_id": pa.nulls(n, pa.int64()),
+        "depth": np.zeros(n, "int32"), "c1": np.full(n, 0.2), "c2": np.full(n, 0.6), "c3": np.full(n, 0.2), "q0": np.ones(n)})
+    series = pa.table({
+        "river_ids": [ids.tolist()], "factors": [[1.0] * n], "at": pa.array([range(steps)], pa.list_(pa.int32())), "value": [[1.0] * steps]})
+    tracemalloc.start()
+    try:
+        flow = routing._route_group(steps, steps)(net, series)["q"].combine_chunks()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(flow.values, 1.0)  # inflow and state are in balance: (c1 + c2) + c3 = 1
+    assert peak < 2 * flow.values.nbytes
+
+
+def test_a_cell_is_sent_once_to_a_unit(spark):
+    runoff = spark.createDataFrame([(1.0, 2.0, T0 + 3600 * h, 0.5) for h in range(3)], "latitude double, longitude double, t long, ro double")
+    weights = spark.createDataFrame([(r, 1.0, 2.0, 3600.0 * r) for r in (1, 2, 3)], "river_id long, latitude double, longitude double, area_m2 double")
+    reaches = spark.createDataFrame([(1, 1, 0), (2, 1, 0), (3, 3, 0)], "river_id long, unit long, band int")
+    packed = routing_jobs.packed_inflow(runoff.withColumn("valid_time", F.timestamp_seconds("t")), weights, reaches, T0, 3, 3600).collect()
+    assert {row.unit: dict(zip(row.river_ids, row.factors)) for row in packed} == {1: {1: 1.0, 2: 2.0}, 3: {3: 3.0}}
+    assert len(packed) == 2 and all(sorted(zip(row.at, row.value)) == [(0, 0.5), (1, 0.5), (2, 0.5)] for row in packed)
