@@ -38,8 +38,7 @@ def repeating_state(runoff: DataFrame, weights: DataFrame, net: DataFrame, max_r
     reaches = materialize(routing_jobs.routing_reaches(net, cold, start, max_reaches), "spin-up-reaches")
     inflow = materialize(routing_jobs.packed_inflow(runoff, weights, reaches, first, steps, step), "spin-up-inflow")
     for _ in range(max_passes):
-        flows = routing.route(reaches, inflow, first, steps, step, reaches_written=True)
-        ends = flows.filter(F.col("time") == F.timestamp_seconds(F.lit(last))).select("river_id", F.col("q").alias("end"))
+        ends = routing.last_flows(reaches, inflow, first, steps, step).withColumnRenamed("q", "end")
         after = materialize(reaches.join(ends, "river_id"), "spin-up-pass")
         off = F.abs(F.col("end") - F.col("q0")) > TOLERANCE * F.greatest(F.abs("q0"), F.lit(SMALL_FLOW))
         if after.filter(off).isEmpty():

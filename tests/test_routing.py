@@ -72,6 +72,17 @@ def test_bands_and_slices_run_together(spark, monkeypatch, max_reaches, slice_st
     assert len(out) == 12 and sum(name.startswith("routing-step") for name in written) == steps_run
 
 
+@pytest.mark.parametrize("max_reaches, slice_steps", [(5000, 4), (5000, 3), (1, 3)])
+def test_last_flows_are_those_of_the_last_hour(spark, max_reaches, slice_steps):
+    reaches, inflow = _example_frames(spark, max_reaches)
+    reaches = materialize(reaches, "reaches")
+    last = {r.river_id: r.q for r in routing.last_flows(reaches, inflow, T0, 4, slice_steps=slice_steps).collect()}
+    assert last == pytest.approx({r: expected[-1] for r, expected in EXPECTED.items()})
+    if max_reaches == 5000:  # no other unit needs the hours before
+        packed = routing.packed_flows(reaches, inflow, T0, 4, reaches_written=True, slice_steps=slice_steps, ends_only=True)
+        assert packed.filter(F.size("q") > 1).isEmpty()
+
+
 def dense_solve(net: pd.DataFrame, q0: dict, inflow: pd.DataFrame, times: list) -> dict:
     """Route by solving (I − C1·A) Q[t] = C2·A·Q[t−1] + (C1 + C2)·L[t] + C3·Q[t−1] each step."""
     ids = list(net.river_id)
