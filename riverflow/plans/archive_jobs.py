@@ -21,6 +21,9 @@ from riverflow import schemas
 from riverflow.session import materialize, prepare, scratch_path
 from riverflow.sources import sinks, tables
 
+#: So many reach-days, of 12 bytes each, are sent to every task rather than moving the rows that they are compared with.
+FEW_DAYS = 1_000_000
+
 SERIES_BY_DAY = schemas.with_field(schemas.SERIES, "day", T.DateType())
 
 
@@ -122,43 +125,58 @@ def append_plan(routed: DataFrame, hourly: DataFrame, network: DataFrame) -> Dat
     """Rows of ``routed`` to append to ``hourly``, after the checks that guard the append.
 
     ``routed`` has NaN as NULL. Rows at or before the archive's end are late: they are never merged
-    (see ``late_rows``). The new rows are reduced to one row per ``(river_id, time)`` in a single
-    aggregation that also detects conflicting values (exact copies collapse), written once to the
-    checkpoint folder, and every check reads that table. Fails if a batch lacks a region of the
+    (see ``late_rows``). The new rows have one row per ``(river_id, time)``: exact copies collapse. Each task first
+    sums up its rows by reach and day, with the hours as bits. Only where a reach-day has more rows than
+    hours are the rows themselves gathered by key; all others stay where they are. ``routed`` is read several times,
+    so it should be stored. Fails if a batch lacks a region of the
     network, if a new key has two different values (NaN and NULL alike), or if the reach set of a new
     hour differs from the archive's.
     """
-    end = planning.latest(hourly)
+    end = planning.latest_value(hourly)  # a value, as the archive may grow before the rows are read
     regions = network.select("vpu").distinct().agg(F.collect_list("vpu")).scalar()
+    delivered = materialize(routed.select("batch", "vpu").distinct(), "routed-regions")
     missing_regions = (
-        routed.select("batch").distinct()
+        delivered.select("batch").distinct()
         .select("batch", F.explode(regions).alias("vpu"))
-        .join(routed.select("batch", "vpu").distinct(), ["batch", "vpu"], "left_anti")
+        .join(delivered, ["batch", "vpu"], "left_anti")
         .limit(10).collect()
     )
     if missing_regions:
         raise ValidationError(f"routed batches lack regions: {[(r.batch, r.vpu) for r in missing_regions]}")
+    fresh = routed.filter(F.col("time") > instant(end)) if end else routed.filter(F.lit(False))
+    fresh = fresh.select("river_id", "time", "q", F.to_date("time").alias("day"))
+    whole_hour = F.col("time") == F.date_trunc("hour", "time")
+    days = materialize(fresh.groupBy("river_id", "day").agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_or(F.when(whole_hour, F.expr("shiftleft(1, hour(time))"))).alias("hours")), "append-days")
+    single = F.col("rows") == F.coalesce(F.bit_count("hours"), F.lit(0))
+    repeated = materialize(days.filter(~single).select("river_id", "day"), "append-repeated")
+    if repeated.count() <= FEW_DAYS:
+        repeated = F.broadcast(repeated)
     keyed = (
-        routed.filter(F.col("time") > end)
+        fresh.join(repeated, ["river_id", "day"], "left_semi")
         .groupBy("river_id", "time")
         .agg(F.min("q").alias("q"), F.max("q").alias("_hi"), F.count("q").alias("_values"),
              F.sum(F.col("q").isNull().cast("int")).alias("_nulls"))
     )
     conflict = (F.col("q") != F.col("_hi")) | ((F.col("_values") > 0) & (F.col("_nulls") > 0))
-    keyed = materialize(keyed.select("river_id", "time", "q", conflict.alias("_conflict")), "append-new-rows")
+    keyed = materialize(keyed.select("river_id", "time", "q", conflict.alias("_conflict")), "append-keyed-rows")
     conflicts = keyed.filter("_conflict").limit(10).collect()
     if conflicts:
         raise ValidationError(f"conflicting routed values: {[(r.river_id, r.time) for r in conflicts]}")
-    new = keyed.select("river_id", "time", "q")
-    archive_ids = hourly.select("river_id").distinct()
-    n_reaches = archive_ids.agg(F.count(F.lit(1))).scalar()
-    uneven = new.groupBy("time").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") != n_reaches).limit(10).collect()
-    unknown = new.select("river_id").distinct().join(archive_ids, "river_id", "left_anti").limit(10).collect()
+    archive_ids = materialize(hourly.select("river_id").distinct(), "archive-reaches")
+    n_reaches = archive_ids.count()
+    hour = F.explode(F.expr("filter(sequence(0, 23), h -> getbit(hours, h) = 1)"))
+    by_hour = days.filter(single).groupBy("day", "hours").agg(F.count(F.lit(1)).alias("_n")).select("day", hour.alias("hour"), "_n").select(
+        F.timestamp_seconds(F.unix_seconds(F.col("day").cast("timestamp")) + F.col("hour") * 3600).alias("time"), "_n")
+    uneven = by_hour.unionByName(keyed.groupBy("time").agg(F.count(F.lit(1)).alias("_n"))).groupBy("time").agg(
+        F.sum("_n").alias("_n")).filter(F.col("_n") != n_reaches).limit(10).collect()
+    unknown = days.select("river_id").distinct().join(archive_ids, "river_id", "left_anti").limit(10).collect()
     if uneven or unknown:
         raise ValidationError(
             f"reach set of new hours differs from the archive: hours {[r.time for r in uneven]}, "
             f"reaches {[r.river_id for r in unknown]}")
-    return new
+    return fresh.join(repeated, ["river_id", "day"], "left_anti").select("river_id", "time", "q").unionByName(
+        keyed.select("river_id", "time", "q"))
 
 
 def append_discharge(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -210,12 +228,13 @@ def append_routed(spark: SparkSession, root: str, routed: DataFrame, warehouse:
     ends = {name: planning.latest_value(tail) for name, tail in tails.items()}
     new = append_plan(routed, tails["hourly"], tables.scan_network(spark, root))
     _quarantine_late(spark, routed.filter(F.col("time") <= instant(ends["hourly"])), warehouse)
+    added = new.count()
     append_to_archives(spark, new, warehouse, tables.scan_discharge(spark, root, "hourly"))
     for name, end in ends.items():  # what came before the append was checked then
         if end is not None:
             verify_archive(series_since(spark, root, warehouse, name, end.date().isoformat()), end, name,
                            os.path.join(warehouse, "_verify", f"{name}_missing"))
-    return new.count()
+    return added
 
 
 def _quarantine_late(spark: SparkSession, late: DataFrame, warehouse: str) -> None:
@@ -252,18 +271,22 @@ def append_to_archives(spark: SparkSession, new_hourly: DataFrame, warehouse: st
     Both archives are partitioned by day, and only the days being appended are written again, so
     repeating the call after a success leaves them unchanged. A day may arrive in parts: its hours are
     merged with those stored before, and its mean is taken over all hours that ``archive`` and
-    ``warehouse`` now hold.
+    ``warehouse`` now hold. ``new_hourly`` has one row per reach and hour, as ``append_plan`` returns them.
     """
     hourly_path = os.path.join(warehouse, "hourly")
     daily_path = os.path.join(warehouse, "daily")
     rows = new_hourly.select("river_id", "time", "q").withColumn("day", F.to_date("time"))
-    first = rows.agg(F.min("day")).first()[0]
-    if first is None:
+    days = sorted(row.day for row in rows.select("day").distinct().collect())  # there is a folder for each
+    if not days:
         return {"hourly": hourly_path, "daily": daily_path}
-    series = SERIES_BY_DAY
-    sinks.merge_partitions(rows, hourly_path, series, ["day"], ["river_id", "time"])
-    before = archive.filter(F.col("time") >= F.lit(first.isoformat()).cast("timestamp")).withColumn("day", F.to_date("time"))
-    hours = sinks.same_partitions(rows, hourly_path, series, ["day"]).unionByName(before.select(*series.fieldNames()))
-    daily = rollups.daily_mean(hours.join(F.broadcast(rows.select("day").distinct()), "day", "left_semi"))
+    stored = sinks.read_or_empty(spark, hourly_path, SERIES_BY_DAY).filter(F.col("day").isin(days)).select(*SERIES_BY_DAY.fieldNames())
+    if stored.isEmpty():
+        sinks.write_partitions(rows, hourly_path, ["day"], ["river_id", "time"])
+    else:
+        sinks.write_partitions(rows.unionByName(stored), hourly_path, ["day"], ["river_id", "time"], once=True)
+    # ``rows`` may rest on files that were just replaced, so from here on they are read from the archive.
+    before = archive.filter(F.col("time") >= F.lit(days[0].isoformat()).cast("timestamp")).withColumn("day", F.to_date("time"))
+    hours = sinks.read_or_empty(spark, hourly_path, SERIES_BY_DAY).unionByName(before.select(*SERIES_BY_DAY.fieldNames()))
+    daily = rollups.daily_mean(hours.filter(F.col("day").isin(days)))
     sinks.write_partitions(daily.withColumn("day", F.to_date("time")), daily_path, ["day"], ["river_id"])
     return {"hourly": hourly_path, "daily": daily_path}

@@ -175,7 +175,7 @@ def _append_complete_batches(spark: SparkSession, root: str):
         complete = materialize(complete_batches(waiting, regions), "complete-batches")
         if complete.isEmpty():
             return
-        ready = rows_of(waiting, complete, "batch")
+        ready = materialize(rows_of(waiting, complete, "batch"), "ready-batches")
         archive = hourly.unionByName(appended)
         end = planning.latest(archive)
         new = archive_jobs.append_plan(ready, archive, net)

@@ -123,3 +123,22 @@ def test_replica_check_passes_identical_copy_and_fails_altered(spark, sf0001, tm
     hourly.filter(F.col("time") < planning.latest(hourly)).write.parquet(f"{altered}/hourly.parquet")
     with pytest.raises(ValidationError):
         planning_jobs.prepare_run(spark, sf0001, replica_root=altered)
+
+
+def test_append_gathers_only_reach_days_with_copies(spark, monkeypatch):
+    times = [dt.datetime(2026, 2, 1, h) for h in range(24)]
+    hourly = spark.createDataFrame([(r, dt.datetime(2026, 1, 31, 23), 1.0) for r in (1, 2)], "river_id long, time timestamp, q double")
+    routed = spark.createDataFrame(
+        [("b", 1, r, t, float(t.hour)) for r in (1, 2) for t in times] + [("b", 1, 2, times[3], 3.0)],
+        "batch string, vpu int, river_id long, time timestamp, q double")
+    net = spark.createDataFrame([(1,)], "vpu int")
+    gathered = {}
+    def kept(df, name):
+        gathered[name] = df.localCheckpoint()
+        return gathered[name]
+    monkeypatch.setattr(archive_jobs, "materialize", kept)
+    new = archive_jobs.append_plan(routed, hourly, net)
+    assert sorted((r.river_id, r.time.hour, r.q) for r in new.collect()) == [(r, h, float(h)) for r in (1, 2) for h in range(24)]
+    assert [r.river_id for r in gathered["append-keyed-rows"].select("river_id").distinct().collect()] == [2]
+    with pytest.raises(ValidationError, match="reach set"):
+        archive_jobs.append_plan(routed.filter("river_id = 1 or hour(time) != 5"), hourly, net)
