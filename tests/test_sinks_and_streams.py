@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -199,3 +200,12 @@ def test_a_day_needs_each_of_its_24_hours(spark, sf0001, tmp_dir):
     _copy_tables(spark, sf0001, root, hourly=hours("2026-01-31"), routed=routed)
     got = stream_jobs.stream_daily_rollup(spark, root, os.path.join(tmp_dir, "sink")).collect()
     assert [(str(r.time.date()), r.q) for r in got] == [("2026-02-01", 11.5)]
+
+
+def test_append_counts_its_rows_while_it_finds_their_days(spark, tmp_dir):
+    hours = "river_id long, time timestamp, q double"
+    archive = spark.createDataFrame([(1, dt.datetime(2026, 1, 31, 23), 1.0)], hours)
+    new = spark.createDataFrame([(1, dt.datetime(2026, 2, day, h), 2.0) for day in (1, 2) for h in range(24)], hours)
+    assert archive_jobs.append_to_archives(spark, new, tmp_dir, archive) == 48
+    assert archive_jobs.append_to_archives(spark, new.limit(0), tmp_dir, archive) == 0
+    assert archive_jobs.appended_series(spark, tmp_dir, "daily").count() == 2
